@@ -72,10 +72,12 @@ def stop_word_share_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books, distinct terms and term occurrences per extracted language value."""
-    bk = books(spark, data_dir).select(extract_language("text").alias("language"), "text")
+    bk = books(spark, data_dir).select(
+        extract_language("text").alias("language"), tfidf.terms_of(F.col("text")).alias("terms")
+    )
     per_book = bk.groupBy("language").agg(F.count("*").alias("n_books"))
     per_term = (
-        bk.select("language", F.explode(tfidf.terms_of(F.col("text"))).alias("term"))
+        bk.select("language", F.explode("terms").alias("term"))
         .groupBy("language", "term")
         .agg(F.count("*").alias("n"))
         .groupBy("language")
@@ -91,10 +93,15 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent terms of each release year's books (no vocabulary cap)."""
     year = extract_release_year(extract_release_date("text"))
-    counts = (
+    # The year and the term list come from one projection of each book, so
+    # the header regex runs once per book, not once per term.
+    per_book = (
         books(spark, data_dir)
-        .select(year.alias("release_year"), F.explode(tfidf.terms_of(F.col("text"))).alias("term"))
+        .select(year.alias("release_year"), tfidf.terms_of(F.col("text")).alias("terms"))
         .where(F.col("release_year") != "")
+    )
+    counts = (
+        per_book.select("release_year", F.explode("terms").alias("term"))
         .groupBy("release_year", "term")
         .agg(F.count("*").alias("count"))
     )
