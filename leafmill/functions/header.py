@@ -110,3 +110,49 @@ def parse_release_date(text: Column | str) -> Column:
     line = release_date_line(text)
     shaped = F.when(line.rlike(STRICT_DATE_SHAPE), line)
     return F.try_to_date(shaped, "MMMM d, yyyy")
+
+
+# ---------------------------------------------------------------------------
+# The same fields as DuckDB SQL expressions over a ``text`` column, for the
+# SQL statements the tests compare the jobs with. RE2 has no Unicode \s, so
+# the whitespace classes are spelled out.
+
+ASCII_SPACE_SQL = r"[ \t\n\x0B\f\r]"
+UNICODE_SPACE_SQL = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+TITLE_SQL = (
+    rf"CASE WHEN regexp_matches(text, '(?i)Title:{ASCII_SPACE_SQL}*[^\r\n]') "
+    rf"THEN trim(regexp_extract(text, '(?i)Title:{ASCII_SPACE_SQL}*([^\r\n]+)', 1), ' ') "
+    r"ELSE trim(regexp_extract(text, '(?i)The Project Gutenberg E[E]?book of ([^\r\n]*?)[,\n]', 1), ' ') END"
+)
+RELEASE_DATE_TEXT_SQL = (
+    rf"trim(regexp_extract(text, '(?i)Release Date:{ASCII_SPACE_SQL}*([A-Za-z]+(?:{ASCII_SPACE_SQL}+[0-9]{{1,2}})?,?"
+    rf"{ASCII_SPACE_SQL}+[0-9]{{4}})', 1), ' ')"
+)
+LANGUAGE_SQL = rf"trim(replace(regexp_extract(text, '(?i)Language:{ASCII_SPACE_SQL}*([^\n]+)', 1), chr(13), ''), ' ')"
+ENCODING_SQL = (
+    rf"trim(replace(regexp_extract(text, '(?i)Character set encoding:{ASCII_SPACE_SQL}*([^\n]+)', 1), chr(13), ''), ' ')"
+)
+AUTHOR_SQL = (
+    rf"CASE WHEN regexp_matches(text, '(?i)Author:{UNICODE_SPACE_SQL}*[^\n,]') "
+    rf"THEN trim(regexp_replace(regexp_extract(text, '(?i)Author:{UNICODE_SPACE_SQL}*([^\n,]+)', 1), "
+    rf"'{UNICODE_SPACE_SQL}+', ' ', 'g'), ' ') END"
+)
+RELEASE_DATE_LINE_SQL = (
+    rf"CASE WHEN regexp_matches(text, '(?i)Release Date:{UNICODE_SPACE_SQL}*[^\n]') "
+    rf"THEN trim(regexp_replace(regexp_extract(text, '(?i)Release Date:{UNICODE_SPACE_SQL}*([^\n]+)', 1), "
+    rf"'{UNICODE_SPACE_SQL}+', ' ', 'g'), ' ') END"
+)
+_MONTHS_SQL = "[" + ", ".join(f"'{m.lower()}'" for m in MONTHS) + "]"
+
+
+def strict_date_sql(line: str) -> str:
+    """DuckDB expression: the strict release date of a squeezed date line, or NULL."""
+    shape = "(?i)(" + "|".join(MONTHS) + ") [0-9]{1,2}, [0-9]{4}"
+    m = f"list_position({_MONTHS_SQL}, lower(split_part({line}, ' ', 1)))"
+    d = f"TRY_CAST(rtrim(split_part({line}, ' ', 2), ',') AS INTEGER)"
+    y = f"TRY_CAST(split_part({line}, ' ', 3) AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match({line}, '{shape}') AND {y} >= 1 "
+        f"AND {d} BETWEEN 1 AND day(last_day(make_date({y}, {m}, 1))) THEN make_date({y}, {m}, {d}) END"
+    )

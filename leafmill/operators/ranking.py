@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafmill.session import cut_lineage
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, numbered 1..k in ``rank``."""
@@ -51,8 +53,11 @@ def number_rows(df: DataFrame, order: list[str], position: str = "position", gro
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    # With unique keys the sorted order inside each range partition, and so
-    # every (_part, _row), is the same on any recomputation of the stage.
+    # The counts and the rows must see the very same partitions. Plans that
+    # differ only by pruned columns would sample their own range bounds, so
+    # the numbered rows are materialised once in the shared checkpoint
+    # folder; this also keeps positions stable if a task is lost later.
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy(*group, "_part").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

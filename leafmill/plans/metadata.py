@@ -82,3 +82,92 @@ def ingest_book_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "books_table")
     return _ingest_book_files(spark, books(spark, data_dir, BOOK_COLUMNS, spread=False),
                               f"{out}/books", f"{out}/quarantine")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL; the tests compare each job with it.
+
+from leafmill.functions.header import (  # noqa: E402
+    AUTHOR_SQL,
+    ENCODING_SQL,
+    LANGUAGE_SQL,
+    RELEASE_DATE_LINE_SQL,
+    RELEASE_DATE_TEXT_SQL,
+    TITLE_SQL,
+    strict_date_sql,
+)
+
+_METADATA_CTE = f"""
+WITH fields AS (
+  SELECT file_path, {TITLE_SQL} AS title, {RELEASE_DATE_TEXT_SQL} AS release_date,
+         {LANGUAGE_SQL} AS language, {ENCODING_SQL} AS encoding
+  FROM book_files),
+meta AS (
+  SELECT file_path, title, release_date, language, encoding,
+         regexp_extract(release_date, '([0-9]{{4}})', 1) AS release_year
+  FROM fields)
+"""
+
+BOOK_METADATA_SQL = _METADATA_CTE + "SELECT * FROM meta"
+BOOKS_PER_YEAR_SQL = _METADATA_CTE + "SELECT release_year, count(*) AS count FROM meta GROUP BY release_year"
+TOP_LANGUAGES_SQL = _METADATA_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, language) AS INTEGER) AS rank, language, count
+  FROM (SELECT language, count(*) AS count FROM meta GROUP BY language))
+WHERE rank <= 5
+"""
+AVG_TITLE_LENGTH_SQL = _METADATA_CTE + "SELECT avg(length(title)) AS avg_title_length FROM meta"
+TITLE_LENGTH_BY_LANGUAGE_SQL = _METADATA_CTE + """
+SELECT language, count(*) AS n_books, avg(length(title)) AS avg_title_length,
+       CAST(max(length(title)) AS INTEGER) AS max_title_length
+FROM meta GROUP BY language
+"""
+ENCODING_BY_LANGUAGE_SQL = _METADATA_CTE + """
+SELECT language, encoding, count(*) AS count FROM meta GROUP BY ROLLUP (language, encoding)
+"""
+CORPUS_SUMMARY_SQL = r"""
+SELECT count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
+       count(*) FILTER (WHERE regexp_matches(text,
+         '[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]'))
+         AS n_nonempty
+FROM book_files
+"""
+HEADER_COMPLETENESS_SQL = f"""
+WITH f AS (
+  SELECT {TITLE_SQL} AS title, {RELEASE_DATE_TEXT_SQL} AS release_date, {LANGUAGE_SQL} AS language,
+         {ENCODING_SQL} AS encoding, {AUTHOR_SQL} AS author, {RELEASE_DATE_LINE_SQL} AS date_line
+  FROM book_files)
+SELECT count(*) AS n_books,
+       count(*) FILTER (WHERE title = '') AS no_title,
+       count(*) FILTER (WHERE release_date = '') AS no_release_date,
+       count(*) FILTER (WHERE language = '') AS no_language,
+       count(*) FILTER (WHERE encoding = '') AS no_encoding,
+       count(*) FILTER (WHERE author IS NULL) AS no_author,
+       count(*) FILTER (WHERE ({strict_date_sql('date_line')}) IS NULL) AS no_strict_date
+FROM f
+"""
+RELEASE_YEAR_AGREEMENT_SQL = f"""
+WITH f AS (
+  SELECT TRY_CAST(nullif(regexp_extract({RELEASE_DATE_TEXT_SQL}, '([0-9]{{4}})', 1), '') AS INTEGER) AS loose,
+         {RELEASE_DATE_LINE_SQL} AS date_line
+  FROM book_files),
+g AS (SELECT loose, CAST(year({strict_date_sql('date_line')}) AS INTEGER) AS strict FROM f)
+SELECT CASE WHEN loose IS NOT NULL AND strict IS NOT NULL THEN (CASE WHEN loose = strict THEN 'same' ELSE 'differ' END)
+            WHEN loose IS NOT NULL THEN 'loose_only'
+            WHEN strict IS NOT NULL THEN 'strict_only'
+            ELSE 'neither' END AS outcome,
+       count(*) AS count
+FROM g GROUP BY outcome
+"""
+LATEST_BOOK_VERSIONS_SQL = """
+SELECT file_name, arg_max(file_path, (modified_at, file_path)) AS file_path,
+       max(modified_at) AS modified_at, arg_max(file_size, (modified_at, file_path)) AS file_size,
+       count(*) AS n_copies
+FROM book_files GROUP BY file_name
+"""
+INGEST_BOOK_FILES_SQL = r"""
+SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_name, file_size, modified_at, text
+FROM book_files
+WHERE regexp_matches(regexp_replace(text, '^\x{FEFF}', ''),
+  '[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
+"""

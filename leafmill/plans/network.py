@@ -85,3 +85,74 @@ def author_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     authored = _authored(spark, data_dir).persist()
     return graph.hop_distance_from_top_author(authored, nw.author_years(authored))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL (edges by a plain band self-join);
+# the tests compare each job with it.
+
+from leafmill.functions.header import (  # noqa: E402
+    AUTHOR_SQL,
+    RELEASE_DATE_LINE_SQL,
+    RELEASE_DATE_TEXT_SQL,
+    strict_date_sql,
+)
+
+_NETWORK_CTE = f"""
+WITH f AS (SELECT file_path, {AUTHOR_SQL} AS author, {RELEASE_DATE_LINE_SQL} AS date_line FROM book_files),
+all_books AS (SELECT file_path, author, {strict_date_sql('date_line')} AS release_date FROM f),
+ab AS (SELECT file_path, author, release_date FROM all_books WHERE author IS NOT NULL AND release_date IS NOT NULL),
+ay AS (SELECT DISTINCT author, CAST(year(release_date) AS INTEGER) AS release_year FROM ab),
+edges AS (
+  SELECT a.author AS author1, b.author AS author2, a.release_year AS year1, b.release_year AS year2
+  FROM ay a JOIN ay b ON a.author <> b.author AND abs(a.release_year - b.release_year) <= 5),
+ins AS (SELECT author2 AS author, count(*) AS in_degree FROM edges GROUP BY author2),
+outs AS (SELECT author1 AS author, count(*) AS out_degree FROM edges GROUP BY author1),
+degrees AS (
+  SELECT coalesce(ins.author, outs.author) AS author, coalesce(in_degree, 0) AS in_degree,
+         coalesce(out_degree, 0) AS out_degree
+  FROM ins FULL JOIN outs ON ins.author = outs.author)
+"""
+
+AUTHORED_BOOKS_SQL = _NETWORK_CTE + "SELECT * FROM ab"
+AUTHOR_YEARS_SQL = _NETWORK_CTE + "SELECT * FROM ay"
+INFLUENCE_EDGES_SQL = _NETWORK_CTE + "SELECT * FROM edges"
+NETWORK_SUMMARY_SQL = _NETWORK_CTE + """
+SELECT (SELECT count(*) FROM ay) AS valid_records, (SELECT count(*) FROM edges) AS connections
+"""
+IN_DEGREE_SQL = _NETWORK_CTE + "SELECT * FROM ins"
+OUT_DEGREE_SQL = _NETWORK_CTE + "SELECT * FROM outs"
+AUTHOR_DEGREES_SQL = _NETWORK_CTE + "SELECT * FROM degrees"
+
+
+def _top_sql(by: str) -> str:
+    return _NETWORK_CTE + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {by} DESC, author) AS INTEGER) AS rank, author, in_degree, out_degree
+  FROM degrees)
+WHERE rank <= 5
+"""
+
+
+MOST_INFLUENCED_SQL = _top_sql("in_degree")
+MOST_INFLUENTIAL_SQL = _top_sql("out_degree")
+AUTHOR_NETWORK_SQL = (
+    "SELECT 'in' AS ranking, * FROM (" + MOST_INFLUENCED_SQL + ") UNION ALL SELECT 'out' AS ranking, * FROM ("
+    + MOST_INFLUENTIAL_SQL + ")"
+)
+BOOKS_PER_AUTHOR_SQL = _NETWORK_CTE + """
+SELECT author, count(*) AS n_books, count(release_date) AS n_dated,
+       CAST(min(year(release_date)) AS INTEGER) AS first_year, CAST(max(year(release_date)) AS INTEGER) AS last_year
+FROM all_books WHERE author IS NOT NULL GROUP BY author
+"""
+AUTHOR_DEGREES_LOOSE_DATES_SQL = f"""
+WITH f AS (
+  SELECT {AUTHOR_SQL} AS author,
+         TRY_CAST(nullif(regexp_extract({RELEASE_DATE_TEXT_SQL}, '([0-9]{{4}})', 1), '') AS INTEGER) AS release_year
+  FROM book_files),
+ay AS (SELECT DISTINCT author, release_year FROM f WHERE author IS NOT NULL AND release_year IS NOT NULL),
+edges AS (
+  SELECT a.author AS author1, b.author AS author2
+  FROM ay a JOIN ay b ON a.author <> b.author AND abs(a.release_year - b.release_year) <= 5)
+SELECT author1 AS author, count(*) AS in_degree, count(*) AS out_degree FROM edges GROUP BY author1
+"""

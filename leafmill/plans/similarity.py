@@ -214,3 +214,166 @@ def approx_similar_books(spark: SparkSession, data_dir: str, threshold: float =
     features = fit_books(spark, data_dir)
     pairs = allpairs.similar_pairs(features.weights, features.books, threshold)
     return pairs.select("path_a", "path_b", F.col("cosine").alias("approx_cosine"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL; the tests compare each job with it.
+
+from leafmill.functions.header import LANGUAGE_SQL, RELEASE_DATE_TEXT_SQL, UNICODE_SPACE_SQL  # noqa: E402
+from leafmill.functions.stopwords import ENGLISH_STOP_WORDS  # noqa: E402
+
+_STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+
+def _clean_sql(table: str, key: str, text: str) -> str:
+    """CTE chain ``clean(key, clean_text)`` and ``terms(key, terms)`` over ``table``."""
+    start = rf"(?i)\*\*\*{UNICODE_SPACE_SQL}*START OF"
+    end = rf"(?i)\*\*\*{UNICODE_SPACE_SQL}*END OF"
+    return rf"""
+s1 AS (SELECT {key}, regexp_split_to_array(coalesce({text}, ''), '{start}') AS p FROM {table}),
+s2 AS (SELECT {key}, CASE WHEN len(p) > 1 THEN p[2] ELSE p[1] END AS body FROM s1),
+s3 AS (SELECT {key}, regexp_split_to_array(body, '{end}')[1] AS body FROM s2),
+clean AS (SELECT {key}, trim(regexp_replace(lower(body), '[^\p{{L}}\p{{N}}_]+', ' ', 'g'), ' ') AS clean_text FROM s3),
+terms AS (
+  SELECT {key}, list_filter(CASE WHEN clean_text = '' THEN [] ELSE string_split(clean_text, ' ') END,
+                            lambda t: NOT list_contains({_STOP_SQL}, t)) AS terms
+  FROM clean)
+"""
+
+
+_MODEL_CTE = "WITH " + _clean_sql("book_files", "file_path", "text") + """,
+occ AS (SELECT file_path, unnest(terms) AS term FROM terms),
+tf AS (SELECT file_path, term, count(*) AS tf FROM occ GROUP BY file_path, term),
+vocab AS (
+  SELECT term, CAST(sum(tf) AS BIGINT) AS corpus_count, count(*) AS df FROM tf GROUP BY term
+  ORDER BY corpus_count DESC, term LIMIT 262144),
+n AS (SELECT count(*) AS n FROM book_files),
+idf AS (SELECT term, df, ln((n.n + 1.0) / (df + 1.0)) AS idf FROM vocab, n),
+w AS (SELECT tf.file_path, tf.term, tf.tf, tf.tf * idf.idf AS weight FROM tf JOIN idf ON tf.term = idf.term)
+"""
+
+CLEAN_BOOK_TEXT_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + "SELECT * FROM clean"
+BOOK_TERMS_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + "SELECT * FROM terms"
+VOCABULARY_SQL = _MODEL_CTE + "SELECT * FROM vocab"
+INVERSE_DOCUMENT_FREQUENCY_SQL = _MODEL_CTE + "SELECT * FROM idf"
+TERM_FREQUENCIES_SQL = _MODEL_CTE + "SELECT file_path, term, tf FROM w"
+TFIDF_WEIGHTS_SQL = _MODEL_CTE + "SELECT * FROM w"
+TOP_TERMS_PER_BOOK_SQL = _MODEL_CTE + """
+SELECT file_path, rank, term, weight FROM (
+  SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY round(weight, 9) DESC, term)
+         AS INTEGER) AS rank, term, weight FROM w)
+WHERE rank <= 10
+"""
+STOP_WORD_SHARE_PER_BOOK_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + f""",
+words AS (SELECT file_path, CASE WHEN clean_text = '' THEN [] ELSE string_split(clean_text, ' ') END AS ws FROM clean)
+SELECT file_path, CAST(len(ws) AS BIGINT) AS n_words,
+       CAST(len(list_filter(ws, lambda t: list_contains({_STOP_SQL}, t))) AS BIGINT) AS n_stop,
+       CASE WHEN len(ws) > 0 THEN len(list_filter(ws, lambda t: list_contains({_STOP_SQL}, t))) / len(ws) END AS share
+FROM words
+"""
+VOCABULARY_BY_LANGUAGE_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + f""",
+lang AS (SELECT file_path, {LANGUAGE_SQL} AS language FROM book_files),
+occ AS (SELECT l.language, unnest(t.terms) AS term FROM terms t JOIN lang l ON t.file_path = l.file_path),
+per_term AS (SELECT language, count(DISTINCT term) AS n_terms, count(*) AS n_occurrences FROM occ GROUP BY language),
+per_book AS (SELECT language, count(*) AS n_books FROM lang GROUP BY language)
+SELECT b.language, n_books, coalesce(n_terms, 0) AS n_terms, coalesce(n_occurrences, 0) AS n_occurrences
+FROM per_book b LEFT JOIN per_term t ON b.language = t.language
+"""
+TOP_TERMS_PER_YEAR_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + f""",
+yr AS (SELECT file_path, regexp_extract({RELEASE_DATE_TEXT_SQL}, '([0-9]{{4}})', 1) AS release_year FROM book_files),
+occ AS (SELECT y.release_year, unnest(t.terms) AS term FROM terms t JOIN yr y ON t.file_path = y.file_path
+        WHERE y.release_year <> ''),
+c AS (SELECT release_year, term, count(*) AS count FROM occ GROUP BY release_year, term)
+SELECT release_year, rank, term, count FROM (
+  SELECT release_year, CAST(row_number() OVER (PARTITION BY release_year ORDER BY count DESC, term) AS INTEGER)
+         AS rank, term, count FROM c)
+WHERE rank <= 10
+"""
+
+_TARGET_CTE = _MODEL_CTE + f""",
+target AS (
+  SELECT arg_max(file_path, (modified_at, file_path)) AS target_path FROM book_files WHERE file_name = '{TARGET}'),
+tw AS (SELECT w.term, w.weight FROM w JOIN target ON w.file_path = target.target_path),
+tsq AS (SELECT coalesce(sum(weight * weight), 0) AS tsq FROM tw),
+dsq AS (SELECT file_path, sum(weight * weight) AS sq FROM w GROUP BY file_path),
+dots AS (SELECT w.file_path, sum(w.weight * tw.weight) AS dot FROM w JOIN tw ON w.term = tw.term GROUP BY w.file_path),
+scores AS (
+  SELECT '{TARGET}' AS target_file, b.file_path AS other_path, b.file_name AS other_file,
+         CASE WHEN coalesce(dsq.sq, 0) > 0 AND tsq.tsq > 0 AND dots.dot IS NOT NULL
+              THEN least(greatest(dots.dot / (sqrt(dsq.sq) * sqrt(tsq.tsq)), 0.0), 1.0) ELSE 0.0 END AS cosine_sim
+  FROM book_files b CROSS JOIN tsq LEFT JOIN dsq ON b.file_path = dsq.file_path
+       LEFT JOIN dots ON b.file_path = dots.file_path
+  WHERE b.file_name <> '{TARGET}')
+"""
+
+SIMILARITY_TO_TARGET_SQL = _TARGET_CTE + "SELECT * FROM scores"
+TARGET_FEATURES_SQL = _TARGET_CTE + "SELECT w.* FROM w JOIN target ON w.file_path = target.target_path"
+SIMILAR_BOOKS_SQL = _TARGET_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY round(cosine_sim, 6) DESC, other_path) AS INTEGER) AS rank,
+         target_file, other_path, other_file, round(cosine_sim, 6) AS cosine_sim
+  FROM scores)
+WHERE rank <= 5
+"""
+SIMILAR_BOOKS_PER_BATCH_SQL = _TARGET_CTE + """,
+numbered AS (
+  SELECT *, CAST((row_number() OVER (ORDER BY other_file, other_path) - 1) // 100 AS INTEGER) AS batch FROM scores)
+SELECT batch, rank, target_file, other_path, other_file, cosine_sim FROM (
+  SELECT batch, CAST(row_number() OVER (PARTITION BY batch ORDER BY round(cosine_sim, 6) DESC, other_path)
+         AS INTEGER) AS rank, target_file, other_path, other_file, round(cosine_sim, 6) AS cosine_sim
+  FROM numbered)
+WHERE rank <= 5
+"""
+CANDIDATE_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY file_name, file_path) - 1 AS position, file_path, file_name
+  FROM book_files WHERE file_name <> '{TARGET}')
+WHERE position >= 0 AND position < 100
+"""
+SIMILARITY_REQUESTS_SQL = _MODEL_CTE + rf""",
+req AS (
+  SELECT DISTINCT ON (request_id) request_id,
+         lower(regexp_replace(target_file, '^{UNICODE_SPACE_SQL}+|{UNICODE_SPACE_SQL}+$', '', 'g')) AS name,
+         coalesce(top_k, 5) AS k
+  FROM similarity_requests),
+latest AS (SELECT file_name, arg_max(file_path, (modified_at, file_path)) AS target_path FROM book_files GROUP BY file_name),
+valid AS (SELECT r.request_id, r.name, r.k, l.target_path FROM req r JOIN latest l ON r.name = l.file_name WHERE r.k >= 1),
+targets AS (SELECT DISTINCT name, target_path FROM valid),
+tw AS (SELECT t.name, w.term, w.weight FROM w JOIN targets t ON w.file_path = t.target_path),
+tsq AS (SELECT t.name, coalesce(sum(tw.weight * tw.weight), 0) AS tsq FROM targets t LEFT JOIN tw ON t.name = tw.name GROUP BY t.name),
+dsq AS (SELECT file_path, sum(weight * weight) AS sq FROM w GROUP BY file_path),
+dots AS (SELECT tw.name, w.file_path, sum(w.weight * tw.weight) AS dot FROM w JOIN tw ON w.term = tw.term GROUP BY tw.name, w.file_path),
+scores AS (
+  SELECT t.name, b.file_path AS other_path, b.file_name AS other_file,
+         CASE WHEN coalesce(dsq.sq, 0) > 0 AND tsq.tsq > 0 AND dots.dot IS NOT NULL
+              THEN least(greatest(dots.dot / (sqrt(dsq.sq) * sqrt(tsq.tsq)), 0.0), 1.0) ELSE 0.0 END AS cosine_sim
+  FROM targets t JOIN tsq ON t.name = tsq.name JOIN book_files b ON b.file_name <> t.name
+       LEFT JOIN dsq ON b.file_path = dsq.file_path
+       LEFT JOIN dots ON dots.name = t.name AND b.file_path = dots.file_path)
+SELECT request_id, rank, target_file, other_path, other_file, cosine_sim FROM (
+  SELECT v.request_id, CAST(row_number() OVER (PARTITION BY v.request_id ORDER BY round(s.cosine_sim, 6) DESC, s.other_path)
+         AS INTEGER) AS rank, v.name AS target_file, s.other_path, s.other_file, round(s.cosine_sim, 6) AS cosine_sim, v.k
+  FROM valid v JOIN scores s ON v.name = s.name)
+WHERE rank <= k
+"""
+SIMILAR_BOOKS_ALL_PAIRS_TOPK_SQL = _MODEL_CTE + """,
+dsq AS (SELECT file_path, sum(weight * weight) AS sq FROM w GROUP BY file_path),
+names AS (SELECT file_path, file_name FROM book_files),
+dots AS (
+  SELECT a.file_path AS source_path, b.file_path AS other_path, sum(a.weight * b.weight) AS dot
+  FROM w a JOIN w b ON a.term = b.term AND a.file_path <> b.file_path GROUP BY a.file_path, b.file_path),
+scores AS (
+  SELECT d.source_path, d.other_path, round(least(d.dot / (sqrt(sa.sq) * sqrt(sb.sq)), 1.0), 6) AS cosine_sim
+  FROM dots d JOIN dsq sa ON d.source_path = sa.file_path JOIN dsq sb ON d.other_path = sb.file_path
+       JOIN names na ON d.source_path = na.file_path JOIN names nb ON d.other_path = nb.file_path
+  WHERE na.file_name <> nb.file_name AND sa.sq > 0 AND sb.sq > 0)
+SELECT source_path, rank, other_path, cosine_sim FROM (
+  SELECT source_path, CAST(row_number() OVER (PARTITION BY source_path ORDER BY cosine_sim DESC, other_path) AS INTEGER)
+         AS rank, other_path, cosine_sim FROM scores WHERE cosine_sim > 0)
+WHERE rank <= 5
+"""
+TFIDF_LINE_FILES_SQL = _MODEL_CTE.replace("WITH ", "WITH docs AS (SELECT file_path, string_agg(line, chr(10) ORDER BY \"offset\") AS text FROM (SELECT DISTINCT ON (file_path, \"offset\") file_path, \"offset\", line FROM text_lines) GROUP BY file_path),\n" + _clean_sql("docs", "file_path", "text").replace("clean AS", "lclean AS").replace("FROM clean", "FROM lclean").replace("terms AS", "lterms AS").replace("s1 AS", "l1 AS").replace("FROM s1", "FROM l1").replace("s2 AS", "l2 AS").replace("FROM s2", "FROM l2").replace("s3 AS", "l3 AS").replace("FROM s3", "FROM l3") + ",\n", 1) + """,
+locc AS (SELECT file_path, unnest(terms) AS term FROM lterms),
+ltf AS (SELECT file_path, term, count(*) AS tf FROM locc GROUP BY file_path, term)
+SELECT ltf.file_path, ltf.term, ltf.tf, ltf.tf * idf.idf AS weight FROM ltf JOIN idf ON ltf.term = idf.term
+"""

@@ -152,3 +152,105 @@ def merge_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per earlier run: files, valid rows, distinct words, total count, malformed lines."""
     return countfiles.counts_by_run(_count_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the tables (registered as views
+# under their names); the tests compare each job with its statement.
+
+_TOKEN = r"[^ \t\n\r\f]+"
+_UNICODE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _count_sql(tokens: str, table: str = "text_lines", where: str = "") -> str:
+    return (
+        f"SELECT word, count(*) AS count FROM (SELECT unnest({tokens}) AS word FROM {table} {where}) "
+        "GROUP BY word"
+    )
+
+
+RAW_WORD_COUNT_SQL = _count_sql(f"regexp_extract_all(line, '{_TOKEN}')")
+LOWERCASE_WORD_COUNT_SQL = _count_sql(f"regexp_extract_all(lower(line), '{_TOKEN}')")
+LETTERS_LOWERCASE_WORD_COUNT_SQL = _count_sql(
+    "regexp_extract_all(lower(regexp_replace(line, '[^A-Za-z ]', '', 'g')), '[a-z]+')"
+)
+LETTERS_WORD_COUNT_SQL = _count_sql("regexp_extract_all(regexp_replace(line, '[^A-Za-z ]', '', 'g'), '[A-Za-z]+')")
+LETTERS_WORD_COUNT_ONE_FILE_SQL = _count_sql(
+    "regexp_extract_all(regexp_replace(line, '[^A-Za-z ]', '', 'g'), '[A-Za-z]+')",
+    where=f"WHERE file_path = '{DEFAULT_ONE_FILE}'",
+)
+BOOK_FILES_WORD_COUNT_SQL = _count_sql(f"regexp_extract_all(text, '{_TOKEN}')", table="book_files")
+
+WORD_TOKENS_SQL = rf"""
+SELECT file_path, "offset", CAST(i - 1 AS INTEGER) AS position, toks[i] AS word
+FROM (SELECT file_path, "offset", toks, unnest(generate_series(1, len(toks))) AS i
+      FROM (SELECT file_path, "offset", regexp_extract_all(line, '{_TOKEN}') AS toks FROM text_lines))
+"""
+
+WORD_COUNT_PER_FILE_SQL = rf"""
+SELECT file_path, word, count(*) AS count
+FROM (SELECT file_path, unnest(regexp_extract_all(line, '{_TOKEN}')) AS word FROM text_lines)
+GROUP BY file_path, word
+"""
+
+LINE_FILE_SUMMARY_SQL = rf"""
+WITH d AS (SELECT DISTINCT ON (file_path, "offset") file_path, "offset", line FROM text_lines)
+SELECT file_path,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE regexp_full_match(line, '{_UNICODE_SPACE}*')) AS n_blank,
+       CAST(sum(len(regexp_extract_all(line, '{_TOKEN}'))) AS BIGINT) AS n_tokens,
+       CAST(sum(octet_length(encode(line))) AS BIGINT) AS n_bytes,
+       CAST(max(length(line)) AS INTEGER) AS max_line_chars
+FROM d GROUP BY file_path
+"""
+
+INGEST_TEXT_LINES_SQL = r"""
+SELECT file_path, "offset", regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+       row_number() OVER (PARTITION BY file_path ORDER BY "offset") AS line_no, line
+FROM (SELECT DISTINCT ON (file_path, "offset") file_path, "offset", line FROM text_lines)
+"""
+
+BOOK_FILE_LINES_SQL = r"""
+WITH parts AS (
+  SELECT file_path, text, regexp_split_to_array(text, '\r\n|\r|\n') AS p FROM book_files),
+kept AS (
+  SELECT file_path,
+         CASE WHEN text = '' THEN []
+              WHEN regexp_matches(text, '[\r\n]$') THEN list_slice(p, 1, len(p) - 1)
+              ELSE p END AS lines
+  FROM parts)
+SELECT file_path, CAST(i AS BIGINT) AS line_no, lines[i] AS line
+FROM (SELECT file_path, lines, unnest(generate_series(1, len(lines))) AS i FROM kept)
+"""
+
+_PARSED_COUNT_LINES = r"""
+WITH l AS (SELECT file_path, regexp_replace(line, '\r$', '') AS line FROM count_lines),
+t AS (
+  SELECT file_path, line,
+         regexp_full_match(line, '[^ \t\r\n\f]+\t[0-9]+')
+           AND TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) IS NOT NULL AS ok
+  FROM l),
+v AS (
+  SELECT DISTINCT file_path, split_part(line, chr(9), 1) AS word,
+         TRY_CAST(split_part(line, chr(9), 2) AS BIGINT) AS count
+  FROM t WHERE ok)
+"""
+
+PARSE_COUNT_FILES_SQL = _PARSED_COUNT_LINES + "SELECT file_path, word, count FROM v"
+
+MERGE_COUNT_FILES_SQL = _PARSED_COUNT_LINES + "SELECT word, CAST(sum(count) AS BIGINT) AS count FROM v GROUP BY word"
+
+WORD_COUNT_BY_RUN_SQL = _PARSED_COUNT_LINES + r"""
+, runs AS (
+  SELECT regexp_extract(file_path, '/output/([^/]+)/', 1) AS run,
+         count(DISTINCT file_path) AS n_files,
+         count(*) FILTER (WHERE NOT ok) AS n_malformed
+  FROM t GROUP BY run),
+vr AS (
+  SELECT regexp_extract(file_path, '/output/([^/]+)/', 1) AS run,
+         count(*) AS n_valid, count(DISTINCT word) AS n_words, CAST(sum(count) AS BIGINT) AS total_count
+  FROM v GROUP BY run)
+SELECT runs.run, n_files, coalesce(n_valid, 0) AS n_valid, coalesce(n_words, 0) AS n_words,
+       coalesce(total_count, 0) AS total_count, n_malformed
+FROM runs LEFT JOIN vr ON runs.run = vr.run
+"""
