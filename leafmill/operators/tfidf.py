@@ -143,3 +143,61 @@ def stop_word_share(books: DataFrame, key: str = "file_path", text: str = "text"
     return counted.withColumn(
         "share", F.when(F.col("n_words") > 0, F.col("n_stop") / F.col("n_words")).cast("double")
     )
+
+
+def _small_per_file(df: DataFrame, limit: int = BROADCAST_TERMS) -> DataFrame:
+    """Broadcast a per-file table when a count shows it is small."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
+def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
+    """``key, term, tf`` of documents given as lines, without assembling any document.
+
+    A document is its distinct lines (by ``offset``) joined in offset order.
+    Header and footer stripping works on line positions: per file, the first
+    line holding a START marker and the first later line holding a START or
+    END marker (two small per-file aggregates) bound the kept region, and
+    each line keeps its own part of it. Lines are then cleaned and split on
+    their own, which gives the same terms as cleaning the joined text. A
+    marker whose ``***`` and ``START OF`` sit on different lines is not seen.
+    """
+    from leafmill.functions.text import END_MARKER, START_MARKER
+
+    any_marker = r"(?iU)\*\*\*\s*(?:START|END) OF"
+    d = lines.select(key, "offset", "line").dropDuplicates([key, "offset"])
+    line = F.col("line")
+    after_start = F.get(F.split(line, START_MARKER, 2), 1)
+    first_start = (
+        d.where(line.rlike(START_MARKER))
+        .groupBy(key)
+        .agg(F.min(F.struct(F.col("offset").alias("o"), after_start.rlike(any_marker).alias("m"))).alias("s"))
+        .select(key, F.col("s.o").alias("s_off"), F.col("s.m").alias("s_marker"))
+    )
+    d = d.join(_small_per_file(first_start), key, "left")
+    cut_candidate = F.when(
+        F.col("s_off").isNull(), line.rlike(END_MARKER)
+    ).otherwise((F.col("offset") > F.col("s_off")) & line.rlike(any_marker))
+    cut = d.where(cut_candidate).groupBy(key).agg(F.min("offset").alias("c_off"))
+    d = d.join(_small_per_file(cut), key, "left")
+    before_marker = F.get(F.split(line, any_marker, 2), 0)
+    off, s_off, c_off = F.col("offset"), F.col("s_off"), F.col("c_off")
+    kept = (
+        F.when(s_off.isNull() & (c_off.isNull() | (off < c_off)), line)
+        .when(s_off.isNull() & (off == c_off), before_marker)
+        .when(s_off.isNull(), F.lit(None))
+        .when(off < s_off, F.lit(None))
+        .when((off == s_off) & F.col("s_marker"), F.get(F.split(after_start, any_marker, 2), 0))
+        .when(off == s_off, after_start)
+        .when(F.col("s_marker"), F.lit(None))
+        .when(c_off.isNull() | (off < c_off), line)
+        .when(off == c_off, before_marker)
+    )
+    cleaned = F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}_]+", " "))
+    terms = remove_stop_words(split_clean_text(cleaned))
+    return (
+        d.select(key, terms.alias("terms"))
+        .where(F.col("terms").isNotNull())
+        .select(key, F.explode("terms").alias("term"))
+        .groupBy(key, "term")
+        .agg(F.count("*").alias("tf"))
+    )

@@ -112,18 +112,12 @@ def top_terms_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 def tfidf_line_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line file weighed as a new document against the book model.
 
-    A line file's document is its distinct lines in offset order joined with
-    LF; it is assembled per file with a sorted ``collect_list`` over the
-    file's lines, then cleaned and tokenised like a book.
+    A line file's document is its distinct lines in offset order; its terms
+    are counted line by line (see :func:`leafmill.operators.tfidf.line_term_counts`),
+    so a file holding a large share of all lines is never one row.
     """
     features = fit_books(spark, data_dir)
-    lines = text_lines(spark, data_dir).dropDuplicates(["file_path", "offset"])
-    docs = lines.groupBy("file_path").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("offset", "line"))), lambda s: s["line"]), "\n"
-        ).alias("text")
-    )
-    tf = tfidf.term_counts(docs)
+    tf = tfidf.line_term_counts(text_lines(spark, data_dir))
     return features.model.weigh(tf)
 
 

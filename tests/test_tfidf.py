@@ -138,3 +138,22 @@ def test_requests_fill_with_zero_scores(spark):
     assert [g[:3] for g in got[1:3]] == [(10, 2, "3.txt"), (10, 3, "4.txt")]
     assert [g[:3] for g in got[3:5]] == [(11, 1, "1.txt"), (11, 2, "2.txt")]
     assert got[5][:3] == (12, 1, "2.txt")
+
+
+def test_line_terms_equal_terms_of_joined_text(spark):
+    # Invented line files with markers in various places.
+    files = {
+        "/l/plain": ["Alpha beta", "", "gamma alpha"],
+        "/l/header": ["junk words", "*** START OF THE BOOK *** kept one", "kept two", "*** END OF IT", "gone"],
+        "/l/two_starts": ["x *** start of a ***", "b c", "d *** START OF e", "f"],
+        "/l/same_line": ["pre *** START OF mid *** END OF post", "after"],
+        "/l/end_only": ["one two", "three *** END OF four", "five"],
+        "/l/start_then_end_later": ["*** START OF", "alpha", "beta *** END OF gamma *** START OF delta"],
+    }
+    rows = [(f, i * 10, line) for f, ls in files.items() for i, line in enumerate(ls)]
+    rows.append(rows[1])  # a line read twice
+    lines = spark.createDataFrame(rows, "file_path string, offset long, line string")
+    got = sorted(tuple(r) for r in tfidf.line_term_counts(lines).collect())
+    docs = spark.createDataFrame([(f, "\n".join(ls)) for f, ls in files.items()], "file_path string, text string")
+    want = sorted(tuple(r) for r in tfidf.term_counts(docs).collect())
+    assert got == want
