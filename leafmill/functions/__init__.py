@@ -11,6 +11,7 @@ from leafmill.functions.header import (
 )
 from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
 from leafmill.functions.text import (
+    blank_punctuation,
     clean_text,
     file_name_of,
     fold_case,
@@ -22,10 +23,13 @@ from leafmill.functions.text import (
     squeeze_whitespace,
     strip_footer,
     strip_header,
+    tokenize,
 )
 
 __all__ = [
     "ENGLISH_STOP_WORDS",
+    "blank_punctuation",
+    "tokenize",
     "clean_text",
     "extract_author",
     "extract_encoding",

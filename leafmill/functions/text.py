@@ -74,6 +74,17 @@ def strip_footer(text: Column | str) -> Column:
     return F.get(F.split(_col(text), END_MARKER, 2), 0)
 
 
+def blank_punctuation(text: Column | str) -> Column:
+    """Replace every character that is not a letter, number, underscore or
+    whitespace with a space (``we're`` -> ``we re``)."""
+    return F.regexp_replace(_col(text), r"(?U)[^\p{L}\p{N}_\s]", " ")
+
+
+def tokenize(clean: Column | str) -> Column:
+    """Lower-case and split cleaned text into its words, order and repeats kept."""
+    return F.regexp_extract_all(F.lower(_col(clean)), F.lit(r"[\p{L}\p{N}_]+"), 0)
+
+
 def clean_text(text: Column | str) -> Column:
     """Header and footer stripped, lower-cased, words joined by single spaces.
 

@@ -128,11 +128,19 @@ def influence_edges(ay: DataFrame, window: int = WINDOW, buckets: int | None = N
     )
 
 
+def in_degree(edges: DataFrame) -> DataFrame:
+    """``author, in_degree``: edge rows per ``author2``."""
+    return edges.groupBy(F.col("author2").alias("author")).agg(F.count("*").alias("in_degree"))
+
+
+def out_degree(edges: DataFrame) -> DataFrame:
+    """``author, out_degree``: edge rows per ``author1``."""
+    return edges.groupBy(F.col("author1").alias("author")).agg(F.count("*").alias("out_degree"))
+
+
 def degrees_from_edges(edges: DataFrame) -> DataFrame:
     """``author, in_degree, out_degree`` of any edge list; gaps are 0."""
-    ins = edges.groupBy(F.col("author2").alias("author")).agg(F.count("*").alias("in_degree"))
-    outs = edges.groupBy(F.col("author1").alias("author")).agg(F.count("*").alias("out_degree"))
-    return ins.join(outs, "author", "full").select(
+    return in_degree(edges).join(out_degree(edges), "author", "full").select(
         "author",
         F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
         F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),

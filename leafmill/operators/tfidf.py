@@ -123,6 +123,18 @@ def fit_tfidf(tf: DataFrame, n_docs: int, size: int = VOCAB_SIZE, min_df: int =
     return TfidfModel(idf=idf, n_docs=n_docs, n_terms=n_terms, capped=n_terms >= size)
 
 
+def term_frequencies(tf: DataFrame, vocab: DataFrame, key: str = "file_path") -> DataFrame:
+    """``key, term, tf`` for vocabulary terms only."""
+    return tf.join(vocab.select("term"), "term", "left_semi").select(key, "term", "tf")
+
+
+def tfidf(books: DataFrame, key: str = "file_path", text: str = "text", size: int = VOCAB_SIZE) -> tuple[TfidfModel, DataFrame]:
+    """Fit the model on ``books`` and return it with the weight rows ``key, term, tf, weight``."""
+    tf = term_counts(books, key, text).persist()
+    model = fit_tfidf(tf, books.count(), size)
+    return model, model.weigh(tf, key)
+
+
 def top_terms(weights: DataFrame, k: int = 10, key: str = "file_path") -> DataFrame:
     """``key, rank, term, weight``: each document's k heaviest terms (9-decimal ties by term)."""
     order = [F.desc(F.round("weight", 9)), F.asc("term")]

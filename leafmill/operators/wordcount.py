@@ -37,6 +37,31 @@ def word_count(df: DataFrame, text: str = "line", lowercase: bool = False, lette
     return explode_words(df, text, (), lowercase, letters_only).groupBy("word").agg(F.count("*").alias("count"))
 
 
+def word_count_raw(df: DataFrame, text: str = "line") -> DataFrame:
+    """Case and punctuation kept."""
+    return word_count(df, text)
+
+
+def word_count_lower(df: DataFrame, text: str = "line") -> DataFrame:
+    """Lower-cased, punctuation kept."""
+    return word_count(df, text, lowercase=True)
+
+
+def word_count_letters_lower(df: DataFrame, text: str = "line") -> DataFrame:
+    """ASCII letters only, lower-cased."""
+    return word_count(df, text, lowercase=True, letters_only=True)
+
+
+def word_count_letters(df: DataFrame, text: str = "line") -> DataFrame:
+    """ASCII letters only, case kept."""
+    return word_count(df, text, letters_only=True)
+
+
+def sorted_counts(counts: DataFrame) -> DataFrame:
+    """Counts ordered by the UTF-8 bytes of the word (``Z`` before ``a``)."""
+    return counts.orderBy("word")
+
+
 def merge_counts(counts: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
     """Sum partial counts per word (the combiner and the reducer of a count)."""
     return counts.groupBy(F.col(word).alias("word")).agg(F.sum(count).cast("bigint").alias("count"))

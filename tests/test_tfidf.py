@@ -157,3 +157,12 @@ def test_line_terms_equal_terms_of_joined_text(spark):
     docs = spark.createDataFrame([(f, "\n".join(ls)) for f, ls in files.items()], "file_path string, text string")
     want = sorted(tuple(r) for r in tfidf.term_counts(docs).collect())
     assert got == want
+
+
+def test_cosine_similarity_of_two_tables(spark):
+    books, _, _, weights = _features(spark, DOCS)
+    left = weights.where(F.col("file_path") == "/b/1.txt")
+    got = {r.right_id: r.cosine_sim for r in sim.cosine_similarity(left, weights).collect()}
+    assert got["/b/1.txt"] == pytest.approx(1.0)
+    assert got["/b/2.txt"] == pytest.approx(0.36249952, abs=1e-7)
+    assert "/b/3.txt" not in got
