@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.header import extract_language, extract_release_date, extract_release_year
-from leafmill.operators import allpairs, metadata as md, similarity as sim, tfidf
+from leafmill.operators import allpairs, lsh, similarity as sim, tfidf
 from leafmill.operators.ranking import top_k_per_group
 from leafmill.plans._common import books, report, text_lines
 from leafmill.session import run_dir
@@ -204,9 +204,13 @@ def similar_books_all_pairs_topk(spark: SparkSession, data_dir: str, k: int = 5)
 
 
 def approx_similar_books(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Pairs of differently named books whose cosine is at least ``threshold``."""
+    """Pairs of differently named books whose cosine is at least ``threshold``.
+
+    Candidate pairs come from random-hyperplane signatures (see
+    :mod:`leafmill.operators.lsh`); each candidate is then scored exactly.
+    """
     features = fit_books(spark, data_dir)
-    pairs = allpairs.similar_pairs(features.weights, features.books, threshold)
+    pairs = lsh.similar_pairs(features.weights, features.books, threshold)
     return pairs.select("path_a", "path_b", F.col("cosine").alias("approx_cosine"))
 
 

@@ -166,3 +166,23 @@ def test_cosine_similarity_of_two_tables(spark):
     assert got["/b/1.txt"] == pytest.approx(1.0)
     assert got["/b/2.txt"] == pytest.approx(0.36249952, abs=1e-7)
     assert "/b/3.txt" not in got
+
+
+def test_lsh_pairs_find_similar_books(spark):
+    from leafmill.operators import lsh
+
+    rows = _corpus(6, n_docs=60)
+    rnd = random.Random(9)
+    base = rows[10][1].split()
+    # Near copies of one book: a few words changed.
+    near = [" ".join(w if rnd.random() > 0.1 else "zz" for w in base) for _ in range(4)]
+    rows += [(100 + i, t) for i, t in enumerate(near)] + [(200, rows[10][1]), (201, rows[10][1])]
+    books, _, _, weights = _features(spark, rows)
+    cos = _brute_cosines([(r.file_path, r.term, r.weight) for r in weights.collect()])
+    paths = [(r.file_path, r.file_name) for r in books.collect()]
+    exact = {(a, b): cos(a, b) for a, na in paths for b, nb in paths if a < b and na != nb}
+    got = {(r.path_a, r.path_b): r.cosine for r in lsh.similar_pairs(weights, books, 0.7).collect()}
+    high = [p for p, c in exact.items() if c >= 0.8]
+    assert len(high) >= 10
+    assert sum(p in got for p in high) >= 0.9 * len(high)
+    assert all(exact[p] >= 0.6 and abs(exact[p] - c) <= 0.05 for p, c in got.items())
