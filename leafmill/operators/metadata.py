@@ -149,3 +149,43 @@ def latest_versions(books: DataFrame) -> DataFrame:
         F.col("b.file_size").alias("file_size"),
         "n_copies",
     )
+
+
+def exact_duplicates(books: DataFrame) -> DataFrame:
+    """``file_path, file_name, copy_group, n_copies`` for books whose text occurs more than once.
+
+    Texts are compared by SHA-256; ``copy_group`` is the smallest path holding
+    the same text. The groups are aggregates (min, count), so a text copied a
+    million times is reduced per task before the shuffle.
+    """
+    hashed = books.select("file_path", "file_name", F.sha2(F.col("text"), 256).alias("digest"))
+    groups = hashed.groupBy("digest").agg(
+        F.min("file_path").alias("copy_group"), F.count("*").alias("n_copies")
+    ).where(F.col("n_copies") > 1)
+    return hashed.join(groups, "digest").select("file_path", "file_name", "copy_group", "n_copies")
+
+
+def tree_of(path) -> "F.Column":
+    """The top folder below ``/corpus/`` of a path (``books`` or ``mirror``)."""
+    return F.regexp_extract(path, r"^/corpus/([^/]+)/", 1)
+
+
+def mirror_changes(meta: DataFrame) -> DataFrame:
+    """Per file name held in more than one folder tree: copies and distinct header values.
+
+    ``meta`` carries ``file_path, file_name`` and the metadata columns. A
+    value above 1 in an ``n_*`` column means the copies disagree on it.
+    """
+    return (
+        meta.withColumn("tree", tree_of(F.col("file_path")))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_copies"),
+            F.count_distinct("tree").alias("n_trees"),
+            F.count_distinct("title").alias("n_titles"),
+            F.count_distinct("release_date").alias("n_release_dates"),
+            F.count_distinct("language").alias("n_languages"),
+            F.count_distinct("encoding").alias("n_encodings"),
+        )
+        .where(F.col("n_trees") > 1)
+    )

@@ -172,3 +172,16 @@ def books_per_author(books: DataFrame) -> DataFrame:
         F.min(F.year("d")).cast("int").alias("first_year"),
         F.max(F.year("d")).cast("int").alias("last_year"),
     )
+
+
+def author_name_variants(books: DataFrame) -> DataFrame:
+    """``author_key, author, n_books``: spellings of one author that differ only by case or spacing.
+
+    ``author_key`` is the lower-cased name with spaces removed; only keys
+    spelled in more than one way are listed, one row per spelling.
+    """
+    authors = books.select(extract_author("text").alias("author")).where(F.col("author").isNotNull())
+    keyed = authors.select(F.regexp_replace(F.lower("author"), " ", "").alias("author_key"), "author")
+    spellings = keyed.groupBy("author_key", "author").agg(F.count("*").alias("n_books"))
+    multi = spellings.groupBy("author_key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("author_key")
+    return spellings.join(multi, "author_key").select("author_key", "author", "n_books")

@@ -213,3 +213,10 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )
+
+
+def lexical_diversity(tf: DataFrame, key: str = "file_path") -> DataFrame:
+    """``key, n_terms, n_distinct, diversity``: distinct terms over term occurrences per document."""
+    return tf.groupBy(key).agg(
+        F.sum("tf").cast("bigint").alias("n_terms"), F.count("*").alias("n_distinct")
+    ).withColumn("diversity", (F.col("n_distinct") / F.col("n_terms")).cast("double"))

@@ -77,6 +77,17 @@ def latest_book_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.latest_versions(books(spark, data_dir, cols, spread=False))
 
 
+def exact_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books whose whole text is an exact copy of another book's, with their copy group."""
+    return md.exact_duplicates(books(spark, data_dir, ["file_path", "file_name", "text"]))
+
+
+def mirror_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names held in several folder trees, and how many distinct header values their copies carry."""
+    meta = md.book_metadata(books(spark, data_dir, ["file_path", "file_name", "text"]), keep=("file_name",))
+    return md.mirror_changes(meta)
+
+
 def ingest_book_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load book files into a books table, quarantining files without text."""
     out = run_dir(spark, "books_table")
@@ -171,3 +182,18 @@ FROM book_files
 WHERE regexp_matches(regexp_replace(text, '^\x{FEFF}', ''),
   '[^\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]')
 """
+EXACT_DUPLICATE_BOOKS_SQL = """
+WITH h AS (SELECT file_path, file_name, sha256(text) AS digest FROM book_files),
+g AS (SELECT digest, min(file_path) AS copy_group, count(*) AS n_copies FROM h GROUP BY digest HAVING count(*) > 1)
+SELECT h.file_path, h.file_name, g.copy_group, g.n_copies FROM h JOIN g ON h.digest = g.digest
+"""
+MIRROR_METADATA_CHANGES_SQL = f"""
+WITH m AS (
+  SELECT file_name, regexp_extract(file_path, '^/corpus/([^/]+)/', 1) AS tree, {TITLE_SQL} AS title,
+         {RELEASE_DATE_TEXT_SQL} AS release_date, {LANGUAGE_SQL} AS language, {ENCODING_SQL} AS encoding
+  FROM book_files)
+SELECT file_name, count(*) AS n_copies, count(DISTINCT tree) AS n_trees, count(DISTINCT title) AS n_titles,
+       count(DISTINCT release_date) AS n_release_dates, count(DISTINCT language) AS n_languages,
+       count(DISTINCT encoding) AS n_encodings
+FROM m GROUP BY file_name HAVING count(DISTINCT tree) > 1
+"""

@@ -78,6 +78,11 @@ def author_degrees_loose_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return nw.author_degrees(nw.loose_author_years(books(spark, data_dir, ["text"])))
 
 
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author spellings that differ only by case or spacing, with their book counts."""
+    return nw.author_name_variants(books(spark, data_dir, ["text"]))
+
+
 def author_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.author_components(_author_years(spark, data_dir))
 
@@ -156,3 +161,8 @@ edges AS (
   FROM ay a JOIN ay b ON a.author <> b.author AND abs(a.release_year - b.release_year) <= 5)
 SELECT author1 AS author, count(*) AS in_degree, count(*) AS out_degree FROM edges GROUP BY author1
 """
+AUTHOR_NAME_VARIANTS_SQL = _NETWORK_CTE + """,
+sp AS (SELECT replace(lower(author), ' ', '') AS author_key, author, count(*) AS n_books
+       FROM all_books WHERE author IS NOT NULL GROUP BY ALL)
+SELECT * FROM sp WHERE author_key IN (SELECT author_key FROM sp GROUP BY author_key HAVING count(*) > 1)
+"""

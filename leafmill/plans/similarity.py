@@ -66,6 +66,11 @@ def top_terms_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.top_terms(fit_books(spark, data_dir).weights, 10)
 
 
+def lexical_diversity_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term occurrences, distinct terms and their ratio per book (stop words removed)."""
+    return tfidf.lexical_diversity(tfidf.term_counts(books(spark, data_dir)))
+
+
 def stop_word_share_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.stop_word_share(books(spark, data_dir))
 
@@ -375,3 +380,7 @@ locc AS (SELECT file_path, unnest(terms) AS term FROM lterms),
 ltf AS (SELECT file_path, term, count(*) AS tf FROM locc GROUP BY file_path, term)
 SELECT ltf.file_path, ltf.term, ltf.tf, ltf.tf * idf.idf AS weight FROM ltf JOIN idf ON ltf.term = idf.term
 """
+LEXICAL_DIVERSITY_PER_BOOK_SQL = _MODEL_CTE + """
+SELECT file_path, CAST(sum(tf) AS BIGINT) AS n_terms, count(*) AS n_distinct, CAST(count(*) AS DOUBLE) / sum(tf) AS diversity
+FROM tf GROUP BY file_path
+"""

@@ -63,6 +63,10 @@ CASES = [
     (similarity.candidate_page, similarity.CANDIDATE_PAGE_SQL),
     (similarity.similarity_requests_job, similarity.SIMILARITY_REQUESTS_SQL),
     (similarity.similar_books_all_pairs_topk, similarity.SIMILAR_BOOKS_ALL_PAIRS_TOPK_SQL),
+    (metadata.exact_duplicate_books, metadata.EXACT_DUPLICATE_BOOKS_SQL),
+    (metadata.mirror_metadata_changes, metadata.MIRROR_METADATA_CHANGES_SQL),
+    (network.author_name_variants, network.AUTHOR_NAME_VARIANTS_SQL),
+    (similarity.lexical_diversity_per_book, similarity.LEXICAL_DIVERSITY_PER_BOOK_SQL),
 ]
 
 
