@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from leafmill.plans import metadata, network, similarity, wordcount
+from leafmill.plans import incremental, metadata, network, similarity, wordcount
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     (similarity.similarity_requests_job, similarity.SIMILARITY_REQUESTS_SQL),
     (similarity.similar_books_all_pairs_topk, similarity.SIMILAR_BOOKS_ALL_PAIRS_TOPK_SQL),
     (metadata.exact_duplicate_books, metadata.EXACT_DUPLICATE_BOOKS_SQL),
+    (incremental.streaming_word_count, wordcount.RAW_WORD_COUNT_SQL),
+    (incremental.incremental_word_count, incremental.INCREMENTAL_WORD_COUNT_SQL),
+    (incremental.streaming_book_metadata, metadata.BOOK_METADATA_SQL),
+    (incremental.streaming_books_per_year, metadata.BOOKS_PER_YEAR_SQL),
+    (incremental.streaming_author_degrees, network.AUTHOR_DEGREES_SQL),
+    (incremental.upsert_book_metadata, incremental.UPSERT_BOOK_METADATA_SQL),
+    (incremental.restartable_similarity_batches, similarity.SIMILAR_BOOKS_PER_BATCH_SQL),
     (metadata.mirror_metadata_changes, metadata.MIRROR_METADATA_CHANGES_SQL),
     (network.author_name_variants, network.AUTHOR_NAME_VARIANTS_SQL),
     (similarity.lexical_diversity_per_book, similarity.LEXICAL_DIVERSITY_PER_BOOK_SQL),
