@@ -37,6 +37,21 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state (running counts, seen keys) in RocksDB, on local disk.
+
+    The default store holds every key in executor memory; a word count over
+    a large corpus has as many keys as distinct words. A provider the
+    session already names is left alone.
+    """
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+
+
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything that has landed, in micro-batches, then stop.
 
@@ -44,6 +59,7 @@ def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, output_mod
     kept in ``checkpoint``; running again resumes after the last committed
     batch.
     """
+    use_disk_backed_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
