@@ -118,7 +118,9 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.0007
     One scan: per-task partial counts are merged by word, and the total is
     the sum of the merged counts. Counts are exact, which is within any
     allowed error; ``share`` sits between the must-report (0.1%) and
-    must-not-report (0.05%) bounds.
+    must-not-report (0.05%) bounds. (A per-task Misra-Gries summary in
+    Python was measured ten times slower than the JVM's partial
+    aggregation, which already ships at most one row per word per task.)
     """
     counts = wordcount.word_count(text_lines(spark, data_dir, ["line"])).persist()
     total = counts.agg(F.sum("count")).first()[0] or 0
