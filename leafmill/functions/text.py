@@ -101,9 +101,15 @@ def split_clean_text(clean: Column | str) -> Column:
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
 
 
-def remove_stop_words(tokens: Column | str, words=ENGLISH_STOP_WORDS) -> Column:
-    """Drop stop words (compared in lower case), keeping order and repeats."""
+def remove_stop_words(tokens: Column | str, words=ENGLISH_STOP_WORDS, lowered: bool = False) -> Column:
+    """Drop stop words (compared in lower case), keeping order and repeats.
+
+    ``lowered`` says the tokens are lower case already (as cleaned text is),
+    which saves lower-casing every token.
+    """
     stop = [w.lower() for w in words]
+    if lowered:
+        return F.filter(_col(tokens), lambda t: ~t.isin(stop))
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(stop))
 
 

@@ -32,7 +32,7 @@ def clean_books(books: DataFrame, key: str = "file_path", text: str = "text") ->
 
 def terms_of(text) -> "F.Column":
     """Terms of a text: cleaned, split, English stop words removed."""
-    return remove_stop_words(split_clean_text(clean_text(text)))
+    return remove_stop_words(split_clean_text(clean_text(text)), lowered=True)
 
 
 def book_terms(books: DataFrame, key: str = "file_path", text: str = "text") -> DataFrame:
@@ -205,7 +205,7 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
         .when(off == c_off, before_marker)
     )
     cleaned = F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}_]+", " "))
-    terms = remove_stop_words(split_clean_text(cleaned))
+    terms = remove_stop_words(split_clean_text(cleaned), lowered=True)
     return (
         d.select(key, terms.alias("terms"))
         .where(F.col("terms").isNotNull())

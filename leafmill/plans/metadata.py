@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafmill.functions.header import (
+    AUTHOR_SQL,
+    ENCODING_SQL,
+    LANGUAGE_SQL,
+    RELEASE_DATE_LINE_SQL,
+    RELEASE_DATE_TEXT_SQL,
+    TITLE_SQL,
+    strict_date_sql,
+)
 from leafmill.operators import metadata as md
 from leafmill.plans._common import BOOK_COLUMNS, books, report
 from leafmill.session import run_dir
@@ -98,16 +107,6 @@ def ingest_book_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL; the tests compare each job with it.
 
-from leafmill.functions.header import (  # noqa: E402
-    AUTHOR_SQL,
-    ENCODING_SQL,
-    LANGUAGE_SQL,
-    RELEASE_DATE_LINE_SQL,
-    RELEASE_DATE_TEXT_SQL,
-    TITLE_SQL,
-    strict_date_sql,
-)
-
 _METADATA_CTE = f"""
 WITH fields AS (
   SELECT file_path, {TITLE_SQL} AS title, {RELEASE_DATE_TEXT_SQL} AS release_date,

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafmill.functions.header import (
+    AUTHOR_SQL,
+    RELEASE_DATE_LINE_SQL,
+    RELEASE_DATE_TEXT_SQL,
+    strict_date_sql,
+)
 from leafmill.operators import graph, network as nw
 from leafmill.plans._common import books, report
 
@@ -96,13 +102,6 @@ def author_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results stated in DuckDB SQL (edges by a plain band self-join);
 # the tests compare each job with it.
 
-from leafmill.functions.header import (  # noqa: E402
-    AUTHOR_SQL,
-    RELEASE_DATE_LINE_SQL,
-    RELEASE_DATE_TEXT_SQL,
-    strict_date_sql,
-)
-
 _NETWORK_CTE = f"""
 WITH f AS (SELECT file_path, {AUTHOR_SQL} AS author, {RELEASE_DATE_LINE_SQL} AS date_line FROM book_files),
 all_books AS (SELECT file_path, author, {strict_date_sql('date_line')} AS release_date FROM f),

@@ -7,7 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.functions.header import extract_language, extract_release_date, extract_release_year
+from leafmill.functions.header import (
+    LANGUAGE_SQL,
+    RELEASE_DATE_TEXT_SQL,
+    UNICODE_SPACE_SQL,
+    extract_language,
+    extract_release_date,
+    extract_release_year,
+)
+from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
 from leafmill.operators import allpairs, lsh, similarity as sim, tfidf
 from leafmill.operators.ranking import top_k_per_group
 from leafmill.plans._common import books, report, text_lines
@@ -222,9 +230,6 @@ def approx_similar_books(spark: SparkSession, data_dir: str, threshold: float =
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL; the tests compare each job with it.
 
-from leafmill.functions.header import LANGUAGE_SQL, RELEASE_DATE_TEXT_SQL, UNICODE_SPACE_SQL  # noqa: E402
-from leafmill.functions.stopwords import ENGLISH_STOP_WORDS  # noqa: E402
-
 _STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 
 
