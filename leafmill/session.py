@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write their outputs, progress logs and lineage cuts below it, so
     that every executor sees them and they outlive a lost executor.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not base and sc.master.startswith("local"):
+            # A local session has one machine, whose disk every task shares.
+            base = tempfile.mkdtemp(prefix="leafmill-")
+        if not base:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
