@@ -78,3 +78,40 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if df is None:
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return df
+
+
+# Batches written between two snapshots of a log table.
+SNAPSHOT_EVERY = 16
+
+
+def current_rows(spark: SparkSession, table: str, schema: str, reduce, snapshot_every: int | None = None) -> DataFrame:
+    """The current state of a batch log: ``reduce`` over a snapshot and the batches after it.
+
+    ``table`` holds ``batch_id=<n>`` folders; ``reduce(rows)`` turns log rows
+    (with ``batch_id``) into the current rows, and must give the same result
+    when applied again to its own output plus later batches. When more than
+    ``snapshot_every`` batches follow the newest snapshot, the current rows
+    are written as a new snapshot (``<table>_snapshots/<last batch>``) and
+    listed in a manifest; earlier batches are then never read again.
+    """
+    from pyspark.sql import functions as F
+
+    from leafmill.sources.ingest import read_table_or_none
+
+    if snapshot_every is None:
+        snapshot_every = SNAPSHOT_EVERY
+    manifest_path = f"{table}_snapshots/manifest"
+    manifest = read_table_or_none(spark, manifest_path)
+    last = None if manifest is None else manifest.agg(F.max("upto")).first()[0]
+    log = read_batches(spark, table, schema)
+    if last is not None:
+        log = log.where(F.col("batch_id") > last).unionByName(
+            spark.read.parquet(f"{table}_snapshots/{last}"))
+    current = reduce(log)
+    newest = log.agg(F.max("batch_id"), F.count_distinct("batch_id")).first()
+    if newest[0] is not None and newest[1] > snapshot_every:
+        upto = int(newest[0])
+        current.write.mode("overwrite").parquet(f"{table}_snapshots/{upto}")
+        spark.createDataFrame([(upto,)], "upto int").write.mode("append").parquet(manifest_path)
+        current = reduce(spark.read.parquet(f"{table}_snapshots/{upto}"))
+    return current
