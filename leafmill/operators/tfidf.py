@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafmill.functions.text import clean_text, remove_stop_words, split_clean_text
+from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
+from leafmill.functions.text import END_MARKER, START_MARKER, clean_text, remove_stop_words, split_clean_text
 from leafmill.operators.ranking import number_rows, top_k_per_group
 
 VOCAB_SIZE = 262144
@@ -66,13 +67,16 @@ def vocabulary(tf: DataFrame, size: int = VOCAB_SIZE, min_df: int = 1) -> DataFr
     kept, and the terms at the cut-off are numbered in byte order with a
     distributed numbering; no step sorts the whole term table in one task.
     """
+    return _vocabulary(tf, size, min_df)[0]
+
+
+def _vocabulary(tf: DataFrame, size: int, min_df: int) -> tuple[DataFrame, int]:
+    """The vocabulary and its number of terms."""
     stats = term_stats(tf, min_df).persist()
     n_terms = stats.count()
     if n_terms <= size:
-        return stats
+        return stats, n_terms
     hist = stats.groupBy("corpus_count").agg(F.count("*").alias("n"))
-    from pyspark.sql import Window
-
     running = F.sum("n").over(Window.orderBy(F.desc("corpus_count")).rowsBetween(Window.unboundedPreceding, 0))
     cut = (
         hist.withColumn("upto", running)
@@ -84,7 +88,7 @@ def vocabulary(tf: DataFrame, size: int = VOCAB_SIZE, min_df: int = 1) -> DataFr
     threshold, above = cut["corpus_count"], cut["above"]
     ties = number_rows(stats.where(F.col("corpus_count") == threshold), ["term"])
     keep_ties = ties.where(F.col("position") < size - above).drop("position")
-    return stats.where(F.col("corpus_count") > threshold).unionByName(keep_ties)
+    return stats.where(F.col("corpus_count") > threshold).unionByName(keep_ties), size
 
 
 def inverse_document_frequency(vocab: DataFrame, n_docs: int) -> DataFrame:
@@ -117,9 +121,8 @@ class TfidfModel:
 
 def fit_tfidf(tf: DataFrame, n_docs: int, size: int = VOCAB_SIZE, min_df: int = 1) -> TfidfModel:
     """Fit vocabulary and IDF on a term-count table of ``n_docs`` documents."""
-    vocab = vocabulary(tf, size, min_df)
-    idf = inverse_document_frequency(vocab, n_docs).persist()
-    n_terms = idf.count()
+    vocab, n_terms = _vocabulary(tf, size, min_df)
+    idf = inverse_document_frequency(vocab, n_docs)
     return TfidfModel(idf=idf, n_docs=n_docs, n_terms=n_terms, capped=n_terms >= size)
 
 
@@ -143,8 +146,6 @@ def top_terms(weights: DataFrame, k: int = 10, key: str = "file_path") -> DataFr
 
 def stop_word_share(books: DataFrame, key: str = "file_path", text: str = "text") -> DataFrame:
     """``key, n_words, n_stop, share`` of the cleaned words that are stop words."""
-    from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
-
     words = split_clean_text(clean_text(F.col(text)))
     stop = [w.lower() for w in ENGLISH_STOP_WORDS]
     counted = books.select(
@@ -173,8 +174,6 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
     their own, which gives the same terms as cleaning the joined text. A
     marker whose ``***`` and ``START OF`` sit on different lines is not seen.
     """
-    from leafmill.functions.text import END_MARKER, START_MARKER
-
     any_marker = r"(?iU)\*\*\*\s*(?:START|END) OF"
     d = lines.select(key, "offset", "line").dropDuplicates([key, "offset"])
     line = F.col("line")
