@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafmill.functions.text import file_name_of
+
 
 def read_lines(spark: SparkSession, paths, max_split_bytes: int | None = None) -> DataFrame:
     """One row per line of the files under ``paths``: ``file_path, line``.
@@ -34,3 +36,8 @@ def read_documents(spark: SparkSession, paths) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("text"),
     )
+
+
+def with_file_name(df: DataFrame, path: str = "file_path") -> DataFrame:
+    """Add ``file_name``, the base name of the ``path`` column (text after its last '/')."""
+    return df.withColumn("file_name", file_name_of(F.col(path)))

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leafmill.operators import countfiles, wordcount
-from leafmill.sources import read_counts, read_documents, read_lines, write_counts
+from leafmill.sources import read_counts, read_documents, read_lines, with_file_name, write_counts
 from leafmill.sources.ingest import ingest_book_files, ingest_text_lines
 
 
@@ -36,6 +36,7 @@ def test_line_and_document_readers_agree(spark, scratch):
     lines = read_lines(spark, f"{scratch}/in")
     docs = read_documents(spark, f"{scratch}/in")
     assert {r.file_name for r in docs.collect()} == set(texts)
+    assert {r.file_name for r in with_file_name(lines).collect()} == set(texts)
     by_line = sorted(tuple(r) for r in wordcount.word_count(lines).collect())
     by_doc = sorted(tuple(r) for r in wordcount.word_count(docs, "text").collect())
     assert by_line == by_doc
