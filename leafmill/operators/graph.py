@@ -67,6 +67,7 @@ def author_components(ay: DataFrame, window: int = WINDOW) -> DataFrame:
     comp = _union_find((r["center"], r["root"]) for r in links)
     comp_df = _year_frame(spark, sorted(comp.items()) or [], "root int, comp int")
     author_comp = roots.join(F.broadcast(comp_df), "root").select("author", "comp")
+    # One row per component; components are unions of year centers.
     stats = author_comp.groupBy("comp").agg(
         F.min("author").alias("component"), F.count("*").alias("component_size")
     )
