@@ -109,3 +109,46 @@ def test_plans_have_no_cartesian_product(spark):
     for df in (network.influence_edges(ay), network.author_degrees(ay)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_and_distances_on_tables(spark, data_root, folder):
+    import os
+
+    from leafmill.plans import network as jobs
+    from tests.compare import duck
+
+    data_dir = os.path.join(data_root, folder)
+    _, edges = duck(data_dir, jobs.INFLUENCE_EDGES_SQL)
+    _, books = duck(data_dir, jobs.AUTHORED_BOOKS_SQL)
+    adj = defaultdict(set)
+    for a1, a2, _, _ in edges:
+        adj[a1].add(a2)
+        adj[a2].add(a1)
+    want_comp = {}
+    for start in adj:
+        if start in want_comp:
+            continue
+        seen, queue = {start}, deque([start])
+        while queue:
+            for nxt in adj[queue.popleft()]:
+                if nxt not in seen:
+                    seen.add(nxt)
+                    queue.append(nxt)
+        label = min(seen, key=lambda s: s.encode())
+        want_comp.update({a: (label, len(seen)) for a in seen})
+    got_comp = {r.author: (r.component, r.component_size) for r in jobs.author_components(spark, data_dir).collect()}
+    assert got_comp == want_comp
+    counts = defaultdict(int)
+    for _, author, _ in books:
+        counts[author] += 1
+    source = min(counts, key=lambda a: (-counts[a], a.encode()))
+    want_dist, queue = {source: 0}, deque([source])
+    while queue:
+        cur = queue.popleft()
+        for nxt in adj[cur]:
+            if nxt not in want_dist:
+                want_dist[nxt] = want_dist[cur] + 1
+                queue.append(nxt)
+    got_dist = {r.author: r.distance for r in jobs.author_hop_distance(spark, data_dir).collect()}
+    assert got_dist == want_dist
