@@ -161,8 +161,13 @@ def exact_duplicates(books: DataFrame) -> DataFrame:
     hashed = books.select("file_path", "file_name", F.sha2(F.col("text"), 256).alias("digest"))
     groups = hashed.groupBy("digest").agg(
         F.min("file_path").alias("copy_group"), F.count("*").alias("n_copies")
-    ).where(F.col("n_copies") > 1)
-    return hashed.join(groups, "digest").select("file_path", "file_name", "copy_group", "n_copies")
+    ).where(F.col("n_copies") > 1).persist()
+    # One row per copy group; broadcast when a count shows it fits, so a
+    # group holding a large share of all books does not skew the join.
+    small = groups.count() <= 2_000_000
+    return hashed.join(F.broadcast(groups) if small else groups, "digest").select(
+        "file_path", "file_name", "copy_group", "n_copies"
+    )
 
 
 def tree_of(path) -> "F.Column":
