@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import functions as F
 
 from leafmill.functions import (
     ENGLISH_STOP_WORDS,
