@@ -47,3 +47,56 @@ def test_tokenisers_match_python(spark, texts):
         assert r.letters == re.sub(r"[^A-Za-z ]", "", text).split()
         assert r.clean == py_clean(text), repr(text)
         assert r.terms == py_terms(text), repr(text)
+
+
+# Invented header fragments, assembled in random orders.
+HEADER_PARTS = ["Title:", "Subtitle:", "The Project Gutenberg EBook of ", "The Project Gutenberg eBook of ",
+                "Release Date:", "Language:", "Character set encoding:", "Author:", "AUTHOR: ", "May", "June",
+                "February", "Mar", " 4", " 30", ", ", "2003", "1989", " [EBook #7]", "English", "Doe, Jane",
+                " ", "\t", "\n", "\r\n", "\r", "\xa0", "x", ",", "utf-8 "]
+HEADERS = st.lists(st.sampled_from(HEADER_PARTS), max_size=18).map("".join)
+MONTHS = "January February March April May June July August September October November December".split()
+
+
+def _first(pattern, text, flags):
+    m = re.search(pattern, text, flags)
+    return None if m is None else m.group(1)
+
+
+def py_fields(text):
+    a = re.IGNORECASE | re.ASCII
+    title = _first(r"Title:\s*([^\r\n]+)", text, a)
+    if title is None:
+        title = _first(r"The Project Gutenberg E[E]?book of ([^\r\n]*?)[,\n]", text, a) or ""
+    date = (_first(r"Release Date:\s*([A-Za-z]+(?:\s+[0-9]{1,2})?,?\s+[0-9]{4})", text, a) or "").strip(" ")
+    lang = (_first(r"Language:\s*([^\n]+)", text, a) or "").replace("\r", "").strip(" ")
+    author = _first(r"Author:\s*([^\n,]+)", text, re.IGNORECASE)
+    if author is not None:
+        author = re.sub(r"\s+", " ", author).strip(" ")
+    line = _first(r"Release Date:\s*([^\n]+)", text, re.IGNORECASE)
+    strict = None
+    if line is not None:
+        line = re.sub(r"\s+", " ", line).strip(" ")
+        m = re.fullmatch(r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", line)
+        if m and m.group(1).capitalize() in MONTHS:
+            import datetime as dt
+
+            try:
+                strict = dt.date(int(m.group(3)), MONTHS.index(m.group(1).capitalize()) + 1, int(m.group(2)))
+            except ValueError:
+                strict = None
+    return title.strip(" "), date, lang, author, strict
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(HEADERS, min_size=1, max_size=25))
+def test_header_fields_match_python(spark, texts):
+    from leafmill.functions import (extract_author, extract_language, extract_release_date, extract_title,
+                                    parse_release_date)
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", extract_title("t").alias("title"), extract_release_date("t").alias("date"),
+                     extract_language("t").alias("lang"), extract_author("t").alias("author"),
+                     parse_release_date("t").alias("strict")).collect()
+    for r in rows:
+        assert (r.title, r.date, r.lang, r.author, r.strict) == py_fields(texts[r.i]), repr(texts[r.i])
