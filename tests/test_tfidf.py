@@ -186,3 +186,24 @@ def test_lsh_pairs_find_similar_books(spark):
     assert len(high) >= 10
     assert sum(p in got for p in high) >= 0.9 * len(high)
     assert all(exact[p] >= 0.6 and abs(exact[p] - c) <= 0.05 for p, c in got.items())
+
+
+def test_lsh_signatures_do_not_depend_on_batch_cuts():
+    import numpy as np
+    import pandas as pd
+
+    from leafmill.operators import lsh
+
+    rnd = np.random.default_rng(1)
+    rows = pd.DataFrame({
+        "vid": np.repeat(np.arange(5, dtype=np.int64), [3, 40, 1, 17, 9]),
+        "h": rnd.integers(-2**62, 2**62, size=70, dtype=np.int64),
+        "weight": rnd.random(70),
+    })
+    run = lsh._band_keys_udf(8, 6, lsh.SEED)
+    whole = pd.concat(list(run(iter([rows]))))
+    cuts = [rows.iloc[i:i + 7] for i in range(0, len(rows), 7)]
+    pieces = pd.concat(list(run(iter(cuts))))
+    key = ["vid", "bucket"]
+    assert whole.sort_values(key).reset_index(drop=True).equals(pieces.sort_values(key).reset_index(drop=True))
+    assert len(whole) == 5 * 8
