@@ -22,6 +22,11 @@ def text_lines(spark: SparkSession, data_dir: str, columns=("file_path", "offset
     return load_table(spark, data_dir, "text_lines", list(columns), spread_rows=spread)
 
 
+# The figures of the latest run of each job, by job name.
+REPORTS: dict[str, dict] = {}
+
+
 def report(job: str, **figures) -> None:
-    """Log a job's figures (counts, timings) on the ``leafmill`` logger."""
+    """Record a job's figures (counts, timings) and log them on the ``leafmill`` logger."""
+    REPORTS[job] = dict(figures)
     log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in figures.items()))

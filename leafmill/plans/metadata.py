@@ -38,6 +38,7 @@ def book_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = spark.read.parquet(f"{out}/metadata")
     report(
         "book_metadata",
+        table=f"{out}/metadata",
         books_per_year=[tuple(r) for r in md.books_per_year(meta).collect()],
         top_languages=[tuple(r) for r in md.top_languages(meta).collect()],
         avg_title_length=md.avg_title_length(meta).first()[0],
@@ -100,6 +101,7 @@ def mirror_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_book_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load book files into a books table, quarantining files without text."""
     out = run_dir(spark, "books_table")
+    report("ingest_book_files", table=f"{out}/books", quarantine=f"{out}/quarantine")
     return _ingest_book_files(spark, books(spark, data_dir, BOOK_COLUMNS, spread=False),
                               f"{out}/books", f"{out}/quarantine")
 

@@ -197,6 +197,7 @@ def similarity_requests_job(spark: SparkSession, data_dir: str, default_k: int =
     tagged = matched.withColumn("reason", reason).persist()
     out = run_dir(spark, "similarity_requests")
     tagged.where(F.col("reason").isNotNull()).select("request_id", "reason").write.parquet(f"{out}/rejected")
+    report("similarity_requests", rejected=f"{out}/rejected")
     valid = tagged.where(F.col("reason").isNull()).select(
         "request_id", F.col("name").alias("target_file"), "target_path", "k"
     )

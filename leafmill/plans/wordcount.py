@@ -88,6 +88,7 @@ def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load line files into a lines table with provenance and line numbers."""
     table = run_dir(spark, "lines_table")
+    report("ingest_text_lines", table=table)
     return _ingest_text_lines(spark, text_lines(spark, data_dir, spread=False), table)
 
 
@@ -139,6 +140,7 @@ def parse_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "parse_count_files")
     malformed.write.parquet(f"{out}/malformed")
     valid.write.parquet(f"{out}/counts")
+    report("parse_count_files", counts=f"{out}/counts", malformed=f"{out}/malformed")
     return spark.read.parquet(f"{out}/counts")
 
 

@@ -50,3 +50,13 @@ def test_one_file_count_of_unknown_path_is_empty(spark, data_dir):
     assert wordcount.letters_word_count_one_file_job(spark, data_dir, path="/nowhere").count() == 0
     counts = {r["word"]: r["count"] for r in wordcount.raw_word_count_job(spark, data_dir).collect()}
     assert counts == {"Hello": 1, "World": 1}
+
+
+def test_jobs_report_their_figures(spark, data_dir):
+    from leafmill.plans import reports
+
+    wordcount.letters_word_count_job(spark, data_dir)
+    similarity.similar_books_job(spark, data_dir, target="1.txt")
+    figures = reports()
+    assert figures["letters_word_count"]["seconds"] >= 0
+    assert figures["similar_books"] == {"books": 3, "distinct_file_names": 3}
