@@ -207,3 +207,17 @@ def test_lsh_signatures_do_not_depend_on_batch_cuts():
     key = ["vid", "bucket"]
     assert whole.sort_values(key).reset_index(drop=True).equals(pieces.sort_values(key).reset_index(drop=True))
     assert len(whole) == 5 * 8
+
+
+@pytest.mark.parametrize("size", [1000, 5000])
+def test_capped_vocabulary_on_tables(spark, data_root, size):
+    import os
+
+    from leafmill.plans import similarity as plans
+    from leafmill.plans._common import books
+    from tests.compare import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    tf = tfidf.term_counts(books(spark, data_dir))
+    sql = plans.VOCABULARY_SQL.replace("LIMIT 262144", f"LIMIT {size}")
+    assert_same_rows(tfidf.vocabulary(tf, size), data_dir, sql)
