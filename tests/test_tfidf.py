@@ -221,3 +221,25 @@ def test_capped_vocabulary_on_tables(spark, data_root, size):
     tf = tfidf.term_counts(books(spark, data_dir))
     sql = plans.VOCABULARY_SQL.replace("LIMIT 262144", f"LIMIT {size}")
     assert_same_rows(tfidf.vocabulary(tf, size), data_dir, sql)
+
+
+def test_lsh_recall_holds_for_short_vectors():
+    import numpy as np
+
+    from leafmill.operators import lsh
+
+    rng = np.random.default_rng(7)
+    found = total = 0
+    while total < 200:
+        # Two-term vectors with opposite weight order, cosine between 0.8 and 0.85.
+        h = rng.integers(-2**62, 2**62, size=2, dtype=np.int64)
+        a = np.array([1.0, rng.uniform(0.4, 0.8)])
+        b = a[::-1].copy()
+        cos = a @ b / (np.linalg.norm(a) * np.linalg.norm(b))
+        if not 0.8 <= cos < 0.85:
+            continue
+        total += 1
+        sa = lsh.signature_bits(h, a, 768).reshape(64, 12)
+        sb = lsh.signature_bits(h, b, 768).reshape(64, 12)
+        found += bool((sa == sb).all(axis=1).any())
+    assert found >= 0.95 * total
