@@ -175,7 +175,9 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
     marker whose ``***`` and ``START OF`` sit on different lines is not seen.
     """
     any_marker = r"(?iU)\*\*\*\s*(?:START|END) OF"
-    d = lines.select(key, "offset", "line").dropDuplicates([key, "offset"])
+    # The distinct lines feed the two marker aggregates and the main pass,
+    # so they are computed once.
+    d = lines.select(key, "offset", "line").dropDuplicates([key, "offset"]).persist()
     line = F.col("line")
     after_start = F.get(F.split(line, START_MARKER, 2), 1)
     first_start = (
@@ -205,10 +207,10 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
     )
     cleaned = F.trim(F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}_]+", " "))
     terms = remove_stop_words(split_clean_text(cleaned), lowered=True)
+    # Exploded as an expression: dropped lines give a NULL list and no rows,
+    # and no inferred filter re-runs the cleaning below the projection.
     return (
-        d.select(key, terms.alias("terms"))
-        .where(F.col("terms").isNotNull())
-        .select(key, F.explode("terms").alias("term"))
+        d.select(key, F.explode(terms).alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )

@@ -85,12 +85,11 @@ def stop_word_share_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books, distinct terms and term occurrences per extracted language value."""
-    bk = books(spark, data_dir).select(
-        extract_language("text").alias("language"), tfidf.terms_of(F.col("text")).alias("terms")
-    )
+    bk = books(spark, data_dir).select(extract_language("text").alias("language"), "text")
     per_book = bk.groupBy("language").agg(F.count("*").alias("n_books"))
+    # The term list is exploded as an expression (see top_terms_per_year).
     per_term = (
-        bk.select("language", F.explode("terms").alias("term"))
+        bk.select("language", F.explode(tfidf.terms_of(F.col("text"))).alias("term"))
         .groupBy("language", "term")
         .agg(F.count("*").alias("n"))
         .groupBy("language")
@@ -106,15 +105,17 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent terms of each release year's books (no vocabulary cap)."""
     year = extract_release_year(extract_release_date("text"))
-    # The year and the term list come from one projection of each book, so
-    # the header regex runs once per book, not once per term.
-    per_book = (
-        books(spark, data_dir)
-        .select(year.alias("release_year"), tfidf.terms_of(F.col("text")).alias("terms"))
-        .where(F.col("release_year") != "")
-    )
+    # The year comes from a projection below the explode and the term list is
+    # exploded as an expression, so the header regex and the cleaning each
+    # run once per book. (Exploding a term-list column instead lets Catalyst
+    # infer a non-empty filter on it and push that below the projection,
+    # running the cleaning twice; a filter on the year would do the same to
+    # the header regex.) Books without a year get no terms.
     counts = (
-        per_book.select("release_year", F.explode("terms").alias("term"))
+        books(spark, data_dir)
+        .select(year.alias("release_year"), "text")
+        .select("release_year",
+                F.explode(F.when(F.col("release_year") != "", tfidf.terms_of(F.col("text")))).alias("term"))
         .groupBy("release_year", "term")
         .agg(F.count("*").alias("count"))
     )
