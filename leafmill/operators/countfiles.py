@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BIGINT = 9223372036854775807
@@ -87,3 +87,38 @@ def counts_by_run(lines: DataFrame) -> DataFrame:
         F.coalesce("total_count", F.lit(0)).cast("bigint").alias("total_count"),
         F.col("n_malformed").cast("bigint").alias("n_malformed"),
     )
+
+
+def run_of(path) -> F.Column:
+    """The run folder of an output file: the folder name after ``/output/``."""
+    return F.regexp_extract(path, r"/output/([^/]+)/", 1)
+
+
+def count_changes(valid: DataFrame) -> DataFrame:
+    """Words whose total count differs between a run and the run before it.
+
+    ``valid``: distinct valid rows ``file_path, word, count``. Runs are
+    ordered by name; each run after the first is compared with the one
+    before. Rows: ``run, previous_run, word, count, previous_count``, a
+    missing word counting 0. Totals per (run, word) are aggregates; the run
+    order is a window over the distinct run names only.
+    """
+    totals = valid.select(run_of(F.col("file_path")).alias("run"), "word", "count").groupBy("run", "word").agg(
+        checked_bigint_sum("count", "a word's total count in a run").alias("count")
+    )
+    runs = totals.select("run").distinct()
+    pairs = runs.select("run", F.lag("run").over(Window.orderBy("run")).alias("previous_run")).where(
+        F.col("previous_run").isNotNull()
+    )
+    current = totals.join(F.broadcast(pairs), "run")
+    before = totals.select(F.col("run").alias("previous_run"), "word", F.col("count").alias("previous_count")).join(
+        F.broadcast(pairs), "previous_run"
+    )
+    both = current.join(before, ["run", "previous_run", "word"], "full")
+    return both.select(
+        "run",
+        "previous_run",
+        "word",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("previous_count", F.lit(0)).cast("bigint").alias("previous_count"),
+    ).where(F.col("count") != F.col("previous_count"))

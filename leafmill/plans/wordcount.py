@@ -153,6 +153,12 @@ def merge_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counts(spark, out)
 
 
+def count_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose total count changed from one earlier run to the next, by run name."""
+    valid, _ = countfiles.parse_count_lines(_count_lines(spark, data_dir))
+    return countfiles.count_changes(valid)
+
+
 def word_count_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per earlier run: files, valid rows, distinct words, total count, malformed lines."""
     return countfiles.counts_by_run(_count_lines(spark, data_dir))
@@ -258,3 +264,20 @@ SELECT runs.run, n_files, coalesce(n_valid, 0) AS n_valid, coalesce(n_words, 0)
        coalesce(total_count, 0) AS total_count, n_malformed
 FROM runs LEFT JOIN vr ON runs.run = vr.run
 """
+
+COUNT_CHANGES_BETWEEN_RUNS_SQL = _PARSED_COUNT_LINES + r"""
+, totals AS (
+  SELECT regexp_extract(file_path, '/output/([^/]+)/', 1) AS run, word, CAST(sum(count) AS BIGINT) AS count
+  FROM v GROUP BY ALL),
+pairs AS (
+  SELECT run, previous_run FROM (SELECT run, lag(run) OVER (ORDER BY run) AS previous_run
+                                 FROM (SELECT DISTINCT run FROM totals))
+  WHERE previous_run IS NOT NULL),
+cur AS (SELECT t.run, p.previous_run, t.word, t.count FROM totals t JOIN pairs p ON t.run = p.run),
+bef AS (SELECT p.run, p.previous_run, t.word, t.count AS previous_count FROM totals t JOIN pairs p ON t.run = p.previous_run)
+SELECT coalesce(cur.run, bef.run) AS run, coalesce(cur.previous_run, bef.previous_run) AS previous_run,
+       coalesce(cur.word, bef.word) AS word, coalesce(cur.count, 0) AS count,
+       coalesce(bef.previous_count, 0) AS previous_count
+FROM cur FULL JOIN bef ON cur.run = bef.run AND cur.word = bef.word
+WHERE coalesce(cur.count, 0) <> coalesce(bef.previous_count, 0)
+"""

@@ -74,6 +74,7 @@ CASES = [
     (metadata.mirror_metadata_changes, metadata.MIRROR_METADATA_CHANGES_SQL),
     (network.author_name_variants, network.AUTHOR_NAME_VARIANTS_SQL),
     (similarity.lexical_diversity_per_book, similarity.LEXICAL_DIVERSITY_PER_BOOK_SQL),
+    (wordcount.count_changes_between_runs, wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL),
 ]
 
 
@@ -82,3 +83,9 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_run_changes_on_two_runs(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    assert_same_rows(wordcount.count_changes_between_runs(spark, data_dir), data_dir,
+                     wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL)

@@ -77,3 +77,13 @@ def test_count_line_validation(spark):
     assert malformed.count() == 9
     with pytest.raises(Exception, match="exceeds"):
         countfiles.merge_valid_counts(valid.unionByName(valid.withColumn("file_path", F.lit("/o/x")))).collect()
+
+
+def test_count_changes_between_runs(spark):
+    # Invented outputs of three runs.
+    rows = [("/output/r1/part-r-0", "a\t1"), ("/output/r1/part-r-1", "b\t2"), ("/output/r2/part-r-0", "a\t1"),
+            ("/output/r2/part-r-0", "c\t5"), ("/output/r3/part-r-0", "a\t4"), ("/output/r3/part-r-1", "a\t1"),
+            ("/output/r3/part-r-0", "bad line")]
+    valid, _ = countfiles.parse_count_lines(spark.createDataFrame(rows, "file_path string, line string"))
+    got = sorted(tuple(r) for r in countfiles.count_changes(valid).collect())
+    assert got == [("r2", "r1", "b", 0, 2), ("r2", "r1", "c", 5, 0), ("r3", "r2", "a", 5, 1), ("r3", "r2", "c", 0, 5)]
