@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.header import (
+    AUTHOR_SQL,
     LANGUAGE_SQL,
     RELEASE_DATE_TEXT_SQL,
     UNICODE_SPACE_SQL,
+    extract_author,
     extract_language,
     extract_release_date,
     extract_release_year,
@@ -218,6 +220,30 @@ def similar_books_all_pairs_topk(spark: SparkSession, data_dir: str, k: int = 5)
     return allpairs.all_pairs_top_k(features.weights, features.books, k)
 
 
+def similar_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each author's k most alike authors by the cosine of their summed TF-IDF vectors.
+
+    An author's vector is the sum of the weights of the books naming them
+    (author as extracted for the network, '' left out). The sums are
+    aggregates per (author, term), so an author of many books is reduced
+    per task; the scoring is the blocked exact all-pairs product.
+    """
+    features = fit_books(spark, data_dir)
+    authors = books(spark, data_dir).select("file_path", extract_author("text").alias("author")).where(
+        F.col("author").isNotNull() & (F.col("author") != "")
+    )
+    vectors = (
+        features.weights.join(authors, "file_path")
+        .groupBy("author", "term")
+        .agg(F.sum("weight").alias("weight"))
+        .select(F.col("author").alias("file_path"), "term", "weight")
+    )
+    names = vectors.select("file_path").distinct().withColumn("file_name", F.col("file_path"))
+    ranked = allpairs.all_pairs_top_k(vectors, names, k)
+    return ranked.select(F.col("source_path").alias("author"), "rank",
+                         F.col("other_path").alias("other_author"), "cosine_sim")
+
+
 def approx_similar_books(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of differently named books whose cosine is at least ``threshold``.
 
@@ -391,3 +417,16 @@ LEXICAL_DIVERSITY_PER_BOOK_SQL = _MODEL_CTE + """
 SELECT file_path, CAST(sum(tf) AS BIGINT) AS n_terms, count(*) AS n_distinct, CAST(count(*) AS DOUBLE) / sum(tf) AS diversity
 FROM tf GROUP BY file_path
 """
+SIMILAR_AUTHORS_SQL = _MODEL_CTE.replace("WITH ", "WITH auth AS (SELECT file_path, " + AUTHOR_SQL + " AS author FROM book_files),\n", 1) + """,
+av AS (SELECT a.author, w.term, sum(w.weight) AS weight FROM w JOIN auth a ON w.file_path = a.file_path
+       WHERE a.author IS NOT NULL AND a.author <> '' GROUP BY a.author, w.term),
+asq AS (SELECT author, sum(weight * weight) AS sq FROM av GROUP BY author),
+dots AS (SELECT x.author AS a, y.author AS b, sum(x.weight * y.weight) AS dot
+         FROM av x JOIN av y ON x.term = y.term AND x.author <> y.author GROUP BY x.author, y.author),
+scores AS (SELECT d.a, d.b, round(least(d.dot / (sqrt(sa.sq) * sqrt(sb.sq)), 1.0), 6) AS cosine_sim
+           FROM dots d JOIN asq sa ON d.a = sa.author JOIN asq sb ON d.b = sb.author WHERE sa.sq > 0 AND sb.sq > 0)
+SELECT a AS author, rank, b AS other_author, cosine_sim FROM (
+  SELECT a, CAST(row_number() OVER (PARTITION BY a ORDER BY cosine_sim DESC, b) AS INTEGER) AS rank, b, cosine_sim
+  FROM scores WHERE cosine_sim > 0)
+WHERE rank <= 5
+"""

@@ -75,6 +75,7 @@ CASES = [
     (network.author_name_variants, network.AUTHOR_NAME_VARIANTS_SQL),
     (similarity.lexical_diversity_per_book, similarity.LEXICAL_DIVERSITY_PER_BOOK_SQL),
     (wordcount.count_changes_between_runs, wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL),
+    (similarity.similar_authors, similarity.SIMILAR_AUTHORS_SQL),
 ]
 
 
