@@ -19,6 +19,7 @@ def books(spark: SparkSession, data_dir: str, columns=("file_path", "text"), spr
 
 
 def text_lines(spark: SparkSession, data_dir: str, columns=("file_path", "offset", "line"), spread: bool = True) -> DataFrame:
+    """The ``text_lines`` table, pruned to ``columns`` and spread for regex work."""
     return load_table(spark, data_dir, "text_lines", list(columns), spread_rows=spread)
 
 

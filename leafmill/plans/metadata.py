@@ -47,42 +47,52 @@ def book_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books per extracted release year, the missing year ('') included."""
     return md.books_per_year(_meta(spark, data_dir))
 
 
 def top_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common extracted language values, ranked."""
     return md.top_languages(_meta(spark, data_dir), 5)
 
 
 def avg_title_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean title length in code points over all books."""
     return md.avg_title_length(_meta(spark, data_dir))
 
 
 def title_length_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books, mean and longest title length per language value."""
     return md.title_length_by_language(_meta(spark, data_dir))
 
 
 def encoding_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books per language and encoding, with subtotals and a grand total."""
     return md.encoding_by_language(_meta(spark, data_dir))
 
 
 def approx_title_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of title length."""
     return md.title_length_quantiles(_meta(spark, data_dir))
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct file names and files with text, before similarity work."""
     return md.corpus_summary(books(spark, data_dir, ["file_name", "text"]))
 
 
 def header_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many books miss each header field."""
     return md.header_completeness(books(spark, data_dir, ["text"]))
 
 
 def release_year_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient metadata year against the strict release date, counted by outcome."""
     return md.release_year_agreement(books(spark, data_dir, ["text"]))
 
 
 def latest_book_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest copy of each file name and the number of copies."""
     cols = ["file_name", "file_path", "modified_at", "file_size"]
     return md.latest_versions(books(spark, data_dir, cols, spread=False))
 

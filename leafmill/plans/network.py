@@ -24,38 +24,47 @@ def _author_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def authored_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with an author and a strict release date."""
     return _authored(spark, data_dir)
 
 
 def author_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author and release-year pairs, the network's vertices."""
     return _author_years(spark, data_dir)
 
 
 def influence_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every directed edge between author-years of different authors within five years."""
     return nw.influence_edges(_author_years(spark, data_dir).persist())
 
 
 def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author-years and edges of the network, without building the edges."""
     return nw.network_summary(_author_years(spark, data_dir))
 
 
 def author_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In- and out-degree of every author with an edge."""
     return nw.author_degrees(_author_years(spark, data_dir))
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming edges per author."""
     return author_degrees(spark, data_dir).select("author", "in_degree")
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing edges per author."""
     return author_degrees(spark, data_dir).select("author", "out_degree")
 
 
 def most_influenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five authors with the most incoming edges."""
     return nw.most_connected(author_degrees(spark, data_dir), "in_degree", 5)
 
 
 def most_influential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five authors with the most outgoing edges."""
     return nw.most_connected(author_degrees(spark, data_dir), "out_degree", 5)
 
 
@@ -76,6 +85,7 @@ def author_network_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 
 def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books, dated books and first and last release year per extracted author."""
     return nw.books_per_author(books(spark, data_dir, ["text"]))
 
 
@@ -90,10 +100,12 @@ def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected parts of the network, labelled by their smallest author."""
     return graph.author_components(_author_years(spark, data_dir))
 
 
 def author_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest edges from the author with the most dated books to every reachable author."""
     authored = _authored(spark, data_dir).persist()
     return graph.hop_distance_from_top_author(authored, nw.author_years(authored))
 

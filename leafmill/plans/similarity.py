@@ -48,31 +48,38 @@ def fit_books(spark: SparkSession, data_dir: str, size: int = tfidf.VOCAB_SIZE)
 
 
 def clean_book_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's body, header and footer stripped, as lower-case words."""
     return tfidf.clean_books(books(spark, data_dir))
 
 
 def book_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's terms: cleaned words without English stop words."""
     return tfidf.book_terms(books(spark, data_dir))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent terms of the corpus with corpus and document counts."""
     tf = tfidf.term_counts(books(spark, data_dir))
     return tfidf.vocabulary(tf)
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDF of every vocabulary term over the book corpus."""
     return fit_books(spark, data_dir).model.idf
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw counts of vocabulary terms per book."""
     return fit_books(spark, data_dir).weights.select("file_path", "term", "tf")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weight of each vocabulary term in each book."""
     return fit_books(spark, data_dir).weights
 
 
 def top_terms_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten heaviest TF-IDF terms of each book."""
     return tfidf.top_terms(fit_books(spark, data_dir).weights, 10)
 
 
@@ -82,6 +89,7 @@ def lexical_diversity_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_word_share_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stop words among each book's cleaned words."""
     return tfidf.stop_word_share(books(spark, data_dir))
 
 
@@ -142,12 +150,14 @@ def _target(features: Features, target: str) -> str:
 
 
 def similarity_to_target(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+    """Cosine similarity of every candidate book to the target, zeros included."""
     features = fit_books(spark, data_dir)
     path = _target(features, target)
     return sim.similarity_to_target(features.weights, sim.candidates_for(features.books, target), path, target)
 
 
 def target_features(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+    """The target book's TF-IDF rows; fails naming the target if it is missing."""
     features = fit_books(spark, data_dir)
     path = _target(features, target)
     return features.weights.where(F.col("file_path") == path).select("file_path", "term", "tf", "weight")
@@ -174,6 +184,7 @@ def similar_books_per_batch_job(spark: SparkSession, data_dir: str, target: str
 
 
 def candidate_page(spark: SparkSession, data_dir: str, target: str = TARGET, start: int = 0, end: int = 100) -> DataFrame:
+    """Candidates ``start`` to ``end - 1`` in file-name order, the target excluded."""
     bk = books(spark, data_dir, ["file_path", "file_name"], spread=False)
     return sim.candidate_page(sim.candidates_for(bk, target), start, end)
 
@@ -216,6 +227,7 @@ def similarity_requests_job(spark: SparkSession, data_dir: str, default_k: int =
 
 
 def similar_books_all_pairs_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each book's five most similar books by exact cosine."""
     features = fit_books(spark, data_dir)
     return allpairs.all_pairs_top_k(features.weights, features.books, k)
 
