@@ -60,3 +60,34 @@ def test_jobs_report_their_figures(spark, data_dir):
     figures = reports()
     assert figures["letters_word_count"]["seconds"] >= 0
     assert figures["similar_books"] == {"books": 3, "distinct_file_names": 3}
+
+
+def test_whole_file_and_line_counts_agree(spark, data_root):
+    import os
+
+    from leafmill.operators import wordcount as wc
+    from leafmill.plans._common import books
+
+    data_dir = os.path.join(data_root, "odd")
+    whole = wordcount.book_files_word_count(spark, data_dir)
+    by_line = wc.word_count(wc.split_lines(books(spark, data_dir)), "line")
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in by_line.collect())
+
+
+def test_tokens_rebuild_their_lines(spark, data_root):
+    import os
+    import re
+
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root, "odd")
+    tokens = wordcount.word_tokens(spark, data_dir)
+    rebuilt = tokens.groupBy("file_path", "offset").agg(
+        # A line read twice gives its tokens twice; rebuild each line once.
+        F.array_join(F.transform(F.array_sort(F.array_distinct(F.collect_list(F.struct("position", "word")))),
+                                 lambda s: s["word"]), " ").alias("text"))
+    lines = spark.read.parquet(f"{data_dir}/text_lines.parquet").dropDuplicates(["file_path", "offset"])
+    joined = {(r.file_path, r.offset): r.text for r in rebuilt.collect()}
+    for r in lines.collect():
+        want = re.sub(r"[ \t\n\r\f]+", " ", r.line).strip(" ")
+        assert joined.get((r.file_path, r.offset), "") == want
