@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.llm.word_encoder import WordEncoder
+from leafmill.llm.word_encoder import shared_encoder
 from leafmill.operators.ranking import number_rows
 from leafmill.session import cut_lineage
 
@@ -196,7 +196,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = shared_encoder(definition)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

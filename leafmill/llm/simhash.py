@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leafmill.llm.components import connected_components
 from leafmill.session import cut_lineage
@@ -53,15 +54,16 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and the fingerprint of ``text`` as a signed long, a row for each row."""
+def with_fingerprint(docs: DataFrame, name: str, words: int = 3) -> DataFrame:
+    """``docs`` with the fingerprint of ``text`` as a signed long in column ``name``."""
+    at = docs.columns.index("text")
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(at)), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.view(np.int64))], [*batch.schema.names, name])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
 
 
 def _positions(most_bits: int) -> list[tuple[int, ...]]:
@@ -134,6 +136,15 @@ def close_links(distinct: DataFrame, most_bits: int = 3, part: int = LIST_PART)
     return lists.mapInArrow(linked, "a bigint, b bigint").distinct()
 
 
+def _components(docs: DataFrame, words: int, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of each row, and the component of each fingerprint."""
+    marked = cut_lineage(with_fingerprint(docs.select("doc_id", "text"), "fingerprint", words).drop("text"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(close_links(distinct.select("fingerprint"), most_bits))
+    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+    return marked, rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> DataFrame:
     """The fingerprint and component of each document.
 
@@ -143,12 +154,24 @@ def near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> Data
     ``most_bits`` bits. Null and wordless texts have fingerprint 0 and are
     linked like any other. Every input row gives a row; no rows give none.
     """
-    marked = cut_lineage(fingerprints(docs, words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(close_links(distinct.select("fingerprint"), most_bits))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    marked, rooted = _components(docs, words, most_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     of = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(of, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> DataFrame:
+    """One row of each component of near duplicates, with its columns as they were.
+
+    The row with the smallest ``doc_id`` stays; null ids come last, and of
+    rows repeated under one id one stays.
+    """
+    _, rooted = _components(docs, words, most_bits)
+    order = F.struct(F.col("first").isNull(), "first", "fingerprint")
+    kept = rooted.groupBy("root").agg(F.min(order)["fingerprint"].alias("kept_fingerprint"), F.min("first").alias("kept_id")).drop("root")
+    name = "simhash_of_text"
+    own = with_fingerprint(docs, name, words)
+    same = (F.col(name) == F.col("kept_fingerprint")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return own.join(kept, same).dropDuplicates([name, "doc_id"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -8,6 +8,7 @@ are split and merged by the tokenizer's own model.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -71,3 +72,9 @@ class WordEncoder:
         for word in set(words).difference(cache):
             cache[word] = self._encode_word(word)
         return b"".join(map(cache.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find its cache filled."""
+    return WordEncoder(definition)
