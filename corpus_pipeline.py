@@ -7,9 +7,8 @@ that a stage never repeats another's work and survives lost executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leafmill.llm import packing, quality_rules, simhash
+from leafmill.llm import packing, passages, quality_rules, simhash
 from leafmill.llm.queries import tokenizer_path
 from leafmill.session import run_dir
 from leafmill.sources.tables import load_table
@@ -25,6 +24,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return simhash.drop_near_duplicates(docs, words=3, most_bits=3)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document holds too."""
+    return passages.remove_repeats(docs, min_words=50, similarity=0.8)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Plan sequences of 4096 tokens: where each piece of each document lies."""
     return packing.pack(packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json")))
@@ -33,6 +37,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES = [
     ("quality rules", reject_low_quality),
     ("near duplicates", drop_near_duplicates),
+    ("repeated passages", remove_repeated_passages),
     ("packing", pack_sequences),
 ]
 

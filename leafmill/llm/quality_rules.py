@@ -36,6 +36,8 @@ CUTOFF = 28.5
 MEDIAN = 3.357
 #: Sources with fewer documents are pooled by language.
 LEAST_DOCUMENTS = 50
+#: A group's documents are dealt into so many parts for joins, as one source may hold most rows.
+PARTS = 32
 
 
 def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
@@ -99,6 +101,11 @@ def _distance(x: str, centre: str, inverse: str) -> Column:
     return sum((F.col(inverse)[i * p + j] * away[i] * away[j] for i in range(p) for j in range(p)), F.lit(0.0))
 
 
+def _for_parts(groups: DataFrame) -> DataFrame:
+    """Rows about groups, repeated for every part of a group."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def _refine(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """The centre and spread of the half of each group that lies nearest to the old centre.
 
@@ -109,7 +116,7 @@ def _refine(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     products = [(i, j) for i in range(p) for j in range(i, p)]
     x = lambda i: F.col("x")[i]
     bands = (
-        vectors.join(estimates, "group")
+        vectors.join(_for_parts(estimates), ["group", "part"])
         .withColumn("band", F.floor(32 * F.log1p(_distance("x", "centre", "inverse"))))
         .groupBy("group", "band")
         .agg(
@@ -145,9 +152,10 @@ def fit_groups(described: DataFrame, name: str, steps: int = 5) -> tuple[DataFra
     key = F.to_json(F.struct("lang", "source"))
     pool = F.to_json(F.struct("lang"))
     vectors = cut_lineage(described.where(~base_failed(stats)).select(key.alias("group"), pool.alias("pool"), _vector(stats).alias("x")))
+    vectors = vectors.withColumn("part", F.pmod(F.hash("x"), F.lit(PARTS)))
     sizes = vectors.groupBy("group", "pool").count()
     of = sizes.select("group", F.when(F.col("count") < LEAST_DOCUMENTS, F.col("pool")).otherwise(F.col("group")).alias("member_of"))
-    vectors = vectors.join(of, "group").select(F.col("member_of").alias("group"), "x")
+    vectors = vectors.join(_for_parts(of), ["group", "part"]).select(F.col("member_of").alias("group"), "part", "x")
     start = vectors.groupBy("group").agg(
         F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(FLOORS))]).alias("centre"),
         F.array(*map(F.lit, np.diag(FLOORS**-2.0).ravel().tolist())).alias("inverse"),

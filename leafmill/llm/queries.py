@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.llm import packing, quality_rules, sharding, simhash
+from leafmill.llm import packing, passages, quality_rules, sharding, simhash
 from leafmill.sources.tables import load_table
 
 
@@ -43,3 +43,9 @@ def rule_checked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     docs = load_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
     return quality_rules.judge(docs).select("doc_id", "verdict.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least 50 words that documents share, exactly or with few changes."""
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return passages.repeated_passages(docs, min_words=50, similarity=0.8)
