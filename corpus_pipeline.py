@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafmill.llm import packing, passages, quality_rules, simhash
+from leafmill.llm import packing, passages, quality_rules, secrets, simhash
 from leafmill.llm.queries import tokenizer_path
 from leafmill.session import run_dir
 from leafmill.sources.tables import load_table
@@ -29,6 +29,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     return passages.remove_repeats(docs, min_words=50, similarity=0.8)
 
 
+def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace credentials in the texts."""
+    return secrets.redact(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Plan sequences of 4096 tokens: where each piece of each document lies."""
     return packing.pack(packing.cut_pieces(docs, tokenizer_path("word_bpe_49k.json")))
@@ -38,6 +43,7 @@ STAGES = [
     ("quality rules", reject_low_quality),
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", remove_repeated_passages),
+    ("secrets", redact_secrets),
     ("packing", pack_sequences),
 ]
 

@@ -27,7 +27,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -43,29 +42,64 @@ GAP_COST = 0.05
 MARGIN = 100
 
 
-@lru_cache(maxsize=500_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
+#: Which bytes are ASCII white space.
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, from 0 to ``n - 1``."""
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return factors.cumprod(dtype=np.uint64)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    """A hash of each lower-cased word, from one running sum over the text's bytes."""
+    data = np.frombuffer(text.encode().lower(), np.uint8)
+    space = np.concatenate(([True], _IS_SPACE[data], [True]))
+    edge = np.flatnonzero(space[1:] != space[:-1])
+    start, end = edge[::2], edge[1::2]
+    if not len(start):
+        return np.empty(0, np.uint64)
+    size = 1 << max(16, int(len(data)).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=total[1:])
+    # The inverse power takes the word's place in the text out of its sum.
+    return (total[end] - total[start]) * _powers(_INVERSE, size)[start]
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def _sliding(best: np.ufunc, x: np.ndarray, window: int) -> np.ndarray:
+    """``best`` over each run of ``window`` elements."""
+    width = 1
+    while width < window:
+        step = min(width, window - width)
+        x, width = best(x[:-step], x[step:]), width + step
+    return x
 
 
 def seeds(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and word positions of a text's seeds (none for fewer than ``k`` words)."""
-    words = text.encode().lower().split()
-    n = len(words) - k + 1
+    one = _mix(_word_hashes(text))
+    n = len(one) - k + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    one = np.fromiter(map(_word_hash, words), np.uint64, len(words))
-    with np.errstate(over="ignore"):
-        mixed = one[:n].copy()
-        for shift in range(1, k):
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + one[shift : shift + n]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-    if n <= window:
-        at = np.array([mixed.argmin()])
-    else:
-        at = np.unique(np.lib.stride_tricks.sliding_window_view(mixed, window).argmin(axis=1) + np.arange(n - window + 1))
+    mixed = one[:n]
+    for shift in range(1, k):
+        mixed = mixed * np.uint64(_BASE) + one[shift : shift + n]
+    mixed = _mix(mixed)
+    window = min(window, n)
+    # A shingle is a seed if it is the least of any window that holds it.
+    least = np.pad(_sliding(np.minimum, mixed, window), window - 1)
+    at = np.flatnonzero(_sliding(np.maximum, least, window) == mixed)
     # Words that repeat themselves, such as one word over and over, give the same
     # seed at every step: keep one for each window.
     new = np.concatenate(([True], mixed[at[1:]] != mixed[at[:-1]]))
@@ -142,28 +176,27 @@ def _same(a: list, b: list, i: int, j: int) -> int:
     return n
 
 
-def align(a: list, b: list, i: int, j: int, reach: int = 12, run: int = 3) -> tuple[int, int, int]:
+def align(a: list, b: list, i: int, j: int, reach: int = 12) -> tuple[int, int, int]:
     """Extend an alignment to the right of ``a[i]`` and ``b[j]``.
 
     Where the words differ, it goes on at the nearest place within ``reach``
-    words where ``run`` words agree again (or the texts end alike). Returns the ends on both
-    sides and the number of equal words.
+    words on either side where three words agree again. Returns the ends on
+    both sides and the number of equal words.
     """
     equal = 0
     while True:
         n = _same(a, b, i, j)
         i, j, equal = i + n, j + n, equal + n
-        for skip in range(1, 2 * reach):
-            step = next(
-                ((x, skip - x) for x in sorted(range(max(0, skip - reach), min(skip, reach) + 1), key=lambda x: abs(2 * x - skip))
-                 if a[i + x : i + x + run] == b[j + skip - x : j + skip - x + run] and len(a[i + x : i + x + run]) == run),
-                None,
-            )
-            if step:
-                i, j = i + step[0], j + step[1]
-                break
-        else:
+        ahead: dict[tuple, int] = {}
+        near = b[j : j + reach + 3]
+        for y, words in enumerate(zip(near, near[1:], near[2:])):
+            ahead.setdefault(words, y)
+        near = a[i : i + reach + 3]
+        steps = [(x + ahead[words], x, ahead[words]) for x, words in enumerate(zip(near, near[1:], near[2:])) if words in ahead]
+        if not steps:
             return i, j, equal
+        _, x, y = min(steps)
+        i, j = i + x, j + y
 
 
 def aligned_passages(

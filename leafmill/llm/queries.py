@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.llm import packing, passages, quality_rules, sharding, simhash
+from leafmill.llm import packing, passages, quality_model, quality_rules, secrets, sharding, simhash, subwords, vector_search
 from leafmill.sources.tables import load_table
 
 
@@ -49,3 +49,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that documents share, exactly or with few changes."""
     docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
     return passages.repeated_passages(docs, min_words=50, similarity=0.8)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth id, by inner products of integers."""
+    rows = load_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    rows = rows.select("vec_id", vector_search.to_integers("embedding", 1024).alias("vector"))
+    return vector_search.nearest_vectors(rows, F.col("vec_id") % 100 == 0, k=10)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids of each document, and whether they decode to its exact text."""
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return subwords.encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible credentials in all documents and the forest's verdict, without the codes themselves."""
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = secrets.find_secrets(docs)
+    return found.select("doc_id", "start", F.col("length").cast("int").alias("length"), F.sha2("candidate", 256).alias("sha256"), "probability", "is_secret")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones.
+
+    Good documents are those labelled as of high quality and not toxic.
+    """
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    labels = load_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    return quality_model.score_documents(docs, labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("label")))
