@@ -37,6 +37,8 @@ K = 5
 WINDOW = 16
 #: What a word of gap between two seeds costs, as a share of a seed's K words.
 GAP_COST = 0.05
+#: Excerpts asked of one document are dealt into at most so many lists.
+ASKED_PARTS = 512
 #: Words beside a chain that alignment may reach. A shared run goes on for less than
 #: K + WINDOW words after its last seed, unless its words repeat themselves.
 MARGIN = 100
@@ -264,18 +266,25 @@ def _excerpts(docs: DataFrame, chains: DataFrame) -> DataFrame:
     """
     side = lambda own, places, name: F.struct(F.col(own).alias("of"), F.col(places).alias("places"), F.lit(name).alias("side"))
     asked = chains.select(F.struct("doc_id", "source_id", F.col("here")[0].alias("at"), F.col("there")[0].alias("from")).alias("chain"), F.explode(F.array(side("doc_id", "here", 0), side("source_id", "there", 1))).alias("x"))
-    rows = asked.select("chain", "x.*").join(docs.select(F.col("doc_id").alias("of"), "text"), "of").select("chain", "side", "places", "text")
+    # A document that many others repeat is read once for each part of what they ask of it.
+    part = F.pmod(F.xxhash64("chain"), F.lit(ASKED_PARTS))
+    lists = asked.groupBy("x.of", part.alias("part")).agg(F.collect_list(F.struct("chain", "x.side", "x.places")).alias("asked"))
+    rows = lists.join(docs.select(F.col("doc_id").alias("of"), "text"), "of").select("asked", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, excerpts, text, words = [], [], None, []
-            for places, value in zip(batch.column(2), batch.column(3)):
-                if text is None or value != text:  # the join leaves a document's rows together
-                    text, words = value, (value.as_py() or "").encode().lower().split()
-                first = max(0, places.values[0].as_py() - MARGIN)
-                starts.append(first)
-                excerpts.append(b" ".join(words[first : places.values[-1].as_py() + K + MARGIN]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(starts, pa.int32()), pa.array(excerpts, pa.binary())], ["chain", "side", "places", "start", "words"])
+            starts, excerpts = [], []
+            for asked, text in zip(batch.column(0), batch.column(1)):
+                words = (text.as_py() or "").encode().lower().split()
+                for places in asked.values.field("places"):
+                    first = max(0, places.values[0].as_py() - MARGIN)
+                    starts.append(first)
+                    excerpts.append(b" ".join(words[first : places.values[-1].as_py() + K + MARGIN]))
+            of = batch.column(0).flatten()
+            yield pa.RecordBatch.from_arrays(
+                [*(of.field(n) for n in ("chain", "side", "places")), pa.array(starts, pa.int32()), pa.array(excerpts, pa.binary())],
+                ["chain", "side", "places", "start", "words"],
+            )
 
     schema = "chain struct<doc_id: bigint, source_id: bigint, at: int, from: int>, side int, places array<int>, start int, words binary"
     pick = lambda n: F.first(F.when(F.col("side") == n, F.struct("places", "start", "words")), ignorenulls=True)
