@@ -94,7 +94,8 @@ def _join_close(found: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
             node = frontier.pop()
             shared = (left.view(np.uint8).reshape(-1, 8) == np.array([node]).view(np.uint8)).sum(axis=1)
             near = np.flatnonzero(shared >= 8 - most_bits)
-            near = near[np.bitwise_count(left[near] ^ node) <= most_bits]
+            # Bits are counted without a sign: NumPy counts those of a negative number's absolute value.
+            near = near[np.bitwise_count((left[near] ^ node).view(np.uint64)) <= most_bits]
             if len(near):
                 reached = left[near]
                 links += [(int(first), int(x)) for x in reached]
