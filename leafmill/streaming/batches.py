@@ -10,8 +10,6 @@ batch is lost or written twice.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,13 @@ RESULT_SCHEMA = (
 
 
 def restartable_batches(spark: SparkSession, scores: DataFrame, candidates: DataFrame, state: str,
-                        batch_size: int = 100, k: int = 5, batches_per_commit: int | None = None,
+                        batch_size: int = 100, k: int = 5, batches_per_commit: int = 10,
                         stop_after: int | None = None) -> DataFrame:
     """Per-batch top k of ``scores``, committed group by group under ``state``.
 
+    A commit holds ``batches_per_commit`` batches, whatever the corpus size,
+    and records each of them by number.
+
     ``stop_after`` ends the run after that many commits (to stop a run on
     purpose); calling again with the same ``state`` resumes it.
     """
@@ -43,23 +44,17 @@ def restartable_batches(spark: SparkSession, scores: DataFrame, candidates: Data
     batched = spark.read.parquet(scored_path)
     top = batched.agg(F.max("batch")).first()[0]
     n_batches = 0 if top is None else top + 1
-    if batches_per_commit is None:
-        batches_per_commit = max(1, math.ceil(n_batches / 16))
     done_path = f"{state}/done"
     done_df = read_table_or_none(spark, done_path)
-    done = set() if done_df is None else {r[0] for r in done_df.select("commit").distinct().collect()}
-    commits = 0
-    for commit in range(math.ceil(n_batches / batches_per_commit)):
-        if commit in done:
-            continue
-        if stop_after is not None and commits >= stop_after:
+    done = set() if done_df is None else {r[0] for r in done_df.distinct().collect()}
+    pending = [batch for batch in range(n_batches) if batch not in done]
+    for commit, first in enumerate(range(0, len(pending), batches_per_commit)):
+        if commit == stop_after:
             break
-        first, last = commit * batches_per_commit, (commit + 1) * batches_per_commit
-        part = batched.where((F.col("batch") >= first) & (F.col("batch") < last))
-        ranked = sim.most_similar_per_batch_from_batched(part, k)
-        ranked.write.mode("overwrite").parquet(f"{state}/results/commit={commit}")
-        spark.createDataFrame([(commit,)], "commit int").write.mode("append").parquet(done_path)
-        commits += 1
+        group = pending[first : first + batches_per_commit]
+        ranked = sim.most_similar_per_batch_from_batched(batched.where(F.col("batch").isin(group)), k)
+        ranked.write.mode("overwrite").parquet(f"{state}/results/first_batch={group[0]}")
+        spark.createDataFrame([(batch,) for batch in group], "batch int").write.mode("append").parquet(done_path)
     results = read_table_or_none(spark, f"{state}/results")
     if results is None:
         return spark.createDataFrame([], RESULT_SCHEMA)

@@ -1,6 +1,7 @@
 """Tokenisers and cleaners against plain-Python statements of the same rules."""
 
 import re
+from itertools import groupby
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -17,18 +18,17 @@ TEXTS = st.lists(st.sampled_from(ALPHABET), max_size=40).map("".join)
 WHITESPACE = "\t\n\x0b\x0c\r \x85\xa0                　"
 
 
-def py_clean(text: str) -> str:
-    ws = "[" + re.escape(WHITESPACE) + "]"
-    parts = re.split(r"\*\*\*" + ws + "*START OF", text, flags=re.IGNORECASE)
-    body = parts[1] if len(parts) > 1 else parts[0]
-    body = re.split(r"\*\*\*" + ws + "*END OF", body, flags=re.IGNORECASE)[0]
-    body = body.lower()
-    words = "".join(c if (c.isalpha() or c.isnumeric() or c == "_") else " " for c in body)
-    return re.sub(" +", " ", words).strip(" ")
+def between_markers(text: str) -> str:
+    """The lower-cased words from the first start marker to the next marker of either kind."""
+    markers = list(re.finditer(rf"\*\*\*[{re.escape(WHITESPACE)}]*(START|END) OF", text, re.IGNORECASE))
+    begin = next((m.end() for m in markers if m[1].upper() == "START"), 0)
+    stop = min((m.start() for m in markers if m.start() >= begin), default=len(text))
+    runs = groupby(text[begin:stop].lower(), key=lambda c: c == "_" or c.isalpha() or c.isnumeric())
+    return " ".join("".join(run) for inside, run in runs if inside)
 
 
 def py_terms(text: str):
-    clean = py_clean(text)
+    clean = between_markers(text)
     words = clean.split(" ") if clean else []
     return [w for w in words if w not in ENGLISH_STOP_WORDS]
 
@@ -45,7 +45,7 @@ def test_tokenisers_match_python(spark, texts):
         text = texts[r.i]
         assert r.raw == re.findall(r"[^ \t\n\r\f]+", text)
         assert r.letters == re.sub(r"[^A-Za-z ]", "", text).split()
-        assert r.clean == py_clean(text), repr(text)
+        assert r.clean == between_markers(text), repr(text)
         assert r.terms == py_terms(text), repr(text)
 
 

@@ -36,16 +36,16 @@ def test_two_file_word_count(spark):
 
 def test_token_normalisations(spark):
     # Invented lines with apostrophes, punctuation, tabs and accents.
-    rows = [("We're up all night, We're UP!",), ("café\tbar x y ! & ^",), ("\f\r",)]
+    rows = [("They're on that boat, They're ON!",), ("café\tbar x y ! & ^",), ("\f\r",)]
     df = spark.createDataFrame(rows, "line string")
     raw = {r["word"]: r["count"] for r in wordcount.word_count(df).collect()}
-    assert raw["We're"] == 2 and raw["!"] == 1 and raw["x y"] == 1 and "" not in raw
+    assert raw["They're"] == 2 and raw["!"] == 1 and raw["x y"] == 1 and "" not in raw
     low = {r["word"]: r["count"] for r in wordcount.word_count(df, lowercase=True).collect()}
-    assert low["we're"] == 2 and low["up"] == 1 and low["up!"] == 1
+    assert low["they're"] == 2 and low["on"] == 1 and low["on!"] == 1
     letters = {r["word"]: r["count"] for r in wordcount.word_count(df, letters_only=True).collect()}
-    assert letters == {"Were": 2, "up": 1, "all": 1, "night": 1, "UP": 1, "cafbar": 1, "xy": 1}
+    assert letters == {"Theyre": 2, "on": 1, "that": 1, "boat": 1, "ON": 1, "cafbar": 1, "xy": 1}
     ll = {r["word"]: r["count"] for r in wordcount.word_count(df, lowercase=True, letters_only=True).collect()}
-    assert ll == {"were": 2, "up": 2, "all": 1, "night": 1, "cafbar": 1, "xy": 1}
+    assert ll == {"theyre": 2, "on": 2, "that": 1, "boat": 1, "cafbar": 1, "xy": 1}
 
 
 def test_letters_delete_rather_than_blank(spark):
