@@ -97,8 +97,8 @@ def clean_text(text: Column | str) -> Column:
 
 def split_clean_text(clean: Column | str) -> Column:
     """Split cleaned text at single spaces; '' gives an empty array."""
-    c = _col(clean)
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, " "))
+    # The text is named once, so that it is cleaned once.
+    return F.filter(F.split(_col(clean), " "), lambda word: word != "")
 
 
 def remove_stop_words(tokens: Column | str, words=ENGLISH_STOP_WORDS, lowered: bool = False) -> Column:

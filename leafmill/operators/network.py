@@ -108,26 +108,34 @@ def influence_edges(ay: DataFrame, window: int = WINDOW, buckets: int | None = N
     """``author1, author2, year1, year2`` for every pair of author-years of
     different authors at most ``window`` years apart, both directions.
 
-    The right side is split into ``buckets`` salt buckets by author; each
-    left row is sent to every bucket of each year in its window.
+    Both sides of a year are split into ``buckets`` by author, and every two
+    buckets meet in a join key of their own, so that no key holds a whole year.
     """
     if buckets is None:
         buckets = salt_buckets(ay)
+    bucket = F.pmod(F.xxhash64("author"), F.lit(buckets)).cast("int")
+    every_bucket = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     right = ay.select(
-        F.col("author").alias("author2"),
-        F.col("release_year").alias("year2"),
-        F.pmod(F.xxhash64("author"), F.lit(buckets)).cast("int").alias("salt"),
+        F.col("author").alias("author2"), F.col("release_year").alias("year2"), bucket.alias("bucket2"), every_bucket.alias("bucket1")
     )
     left = ay.select(
         F.col("author").alias("author1"),
         F.col("release_year").alias("year1"),
+        bucket.alias("bucket1"),
         F.explode(F.sequence(F.col("release_year") - window, F.col("release_year") + window)).alias("year2"),
-    ).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return left.join(right, ["year2", "salt"]).where(F.col("author1") != F.col("author2")).select(
+    ).withColumn("bucket2", every_bucket)
+    return left.join(right, ["year2", "bucket1", "bucket2"]).where(F.col("author1") != F.col("author2")).select(
         "author1", "author2", "year1", "year2"
     )
 
 
+def decade_edges(ay: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``decade, author1, author2, year1, year2``: the edges within one decade, named by its first year."""
+    decade = lambda year: (F.floor(F.col(year) / 10) * 10).cast("int")
+    edges = influence_edges(ay, window).where(decade("year1") == decade("year2"))
+    return edges.select(decade("year1").alias("decade"), "author1", "author2", "year1", "year2")
+
+
 def in_degree(edges: DataFrame) -> DataFrame:
     """``author, in_degree``: edge rows per ``author2``."""
     return edges.groupBy(F.col("author2").alias("author")).agg(F.count("*").alias("in_degree"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafmill.functions.text import letter_tokens, raw_tokens
+from leafmill.session import cut_lineage
 
 
 def tokens_of(text: Column, lowercase: bool = False, letters_only: bool = False) -> Column:
@@ -67,6 +68,27 @@ def merge_counts(counts: DataFrame, word: str = "word", count: str = "count") ->
     return counts.groupBy(F.col(word).alias("word")).agg(F.sum(count).cast("bigint").alias("count"))
 
 
+def adjacent_pairs(words: Column) -> Column:
+    """The pairs of neighbours in an array of words, as structs ``first_word, second_word``."""
+    pair = lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word"))
+    n = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
+    # Binding the array to a lambda's variable computes it once for both sides.
+    return F.flatten(F.transform(F.array(words), lambda w: F.zip_with(F.slice(w, F.lit(1), n(w)), F.slice(w, F.lit(2), n(w)), pair)))
+
+
+def pair_lift(pairs: DataFrame) -> DataFrame:
+    """``first_word, second_word, count, lift`` of pair occurrences ``first_word, second_word``.
+
+    ``lift`` says how much more often the pair occurs than if its words met by chance.
+    """
+    counts = cut_lineage(pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("count")))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("n_second"))
+    lift = F.col("count").cast("double") * F.lit(float(total)) / (F.col("n_first").cast("double") * F.col("n_second"))
+    return counts.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "count", lift.alias("lift"))
+
+
 def word_count_per_file(lines: DataFrame, text: str = "line", path: str = "file_path") -> DataFrame:
     """``file_path, word, count``: raw token counts per input file."""
     return (

@@ -16,6 +16,7 @@ from leafmill.functions.header import (
 from leafmill.operators import metadata as md
 from leafmill.plans._common import BOOK_COLUMNS, books, report
 from leafmill.session import run_dir
+from leafmill.sources.files import read_documents
 from leafmill.sources.ingest import ingest_book_files as _ingest_book_files
 
 
@@ -28,17 +29,26 @@ def book_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return _meta(spark, data_dir)
 
 
-def book_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_metadata_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the metadata table, then report books per year, top languages and mean title length.
 
     The three reports read the written table, so the header regexes run once.
     """
-    out = run_dir(spark, "book_metadata")
-    _meta(spark, data_dir).write.parquet(f"{out}/metadata")
-    meta = spark.read.parquet(f"{out}/metadata")
+    return _write_and_report(_meta(spark, data_dir), output or run_dir(spark, "book_metadata"), "book_metadata")
+
+
+def text_folder_metadata(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The same table and reports for a folder of plain-text files, by file name."""
+    meta = md.book_metadata(read_documents(spark, folder), key="file_name")
+    return _write_and_report(meta, output, "text_folder_metadata")
+
+
+def _write_and_report(meta: DataFrame, output: str, job: str) -> DataFrame:
+    meta.write.parquet(output)
+    meta = meta.sparkSession.read.parquet(output)
     report(
-        "book_metadata",
-        table=f"{out}/metadata",
+        job,
+        table=output,
         books_per_year=[tuple(r) for r in md.books_per_year(meta).collect()],
         top_languages=[tuple(r) for r in md.top_languages(meta).collect()],
         avg_title_length=md.avg_title_length(meta).first()[0],
@@ -108,9 +118,13 @@ def mirror_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.mirror_changes(meta)
 
 
-def ingest_book_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load book files into a books table, quarantining files without text."""
-    out = run_dir(spark, "books_table")
+def ingest_book_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load book files into a books table, quarantining files without text.
+
+    Both lie in ``output`` (a fresh folder unless given); files that they
+    hold already are not added again.
+    """
+    out = output or run_dir(spark, "books_table")
     report("ingest_book_files", table=f"{out}/books", quarantine=f"{out}/quarantine")
     return _ingest_book_files(spark, books(spark, data_dir, BOOK_COLUMNS, spread=False),
                               f"{out}/books", f"{out}/quarantine")

@@ -13,6 +13,7 @@ from leafmill.functions.header import (
 )
 from leafmill.operators import graph, network as nw
 from leafmill.plans._common import books, report
+from leafmill.session import cut_lineage, run_dir
 
 
 def _authored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,29 @@ def author_network_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return ins.unionByName(outs).select("ranking", "rank", "author", "in_degree", "out_degree")
 
 
+def author_network_by_decade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Degrees of each author within every decade, to compare periods of the network.
+
+    The edges are written to ``output`` (a fresh folder unless given) with
+    their decade; author-years and edges per decade are logged.
+    """
+    output = output or run_dir(spark, "author_network_by_decade")
+    ay = cut_lineage(_author_years(spark, data_dir))
+    nw.decade_edges(ay).write.parquet(output)
+    edges = spark.read.parquet(output)
+    # Every edge has its mirror image in the same decade, so both degrees are equal.
+    degrees = edges.groupBy("decade", F.col("author1").alias("author")).agg(F.count("*").alias("in_degree"))
+    sizes = ay.groupBy((F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")).count()
+    n_edges = edges.groupBy("decade").count()
+    report(
+        "author_network_by_decade",
+        edge_table=output,
+        author_years=dict(tuple(r) for r in sizes.orderBy("decade").collect()),
+        edges=dict(tuple(r) for r in n_edges.orderBy("decade").collect()),
+    )
+    return degrees.withColumn("out_degree", F.col("in_degree"))
+
+
 def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books, dated books and first and last release year per extracted author."""
     return nw.books_per_author(books(spark, data_dir, ["text"]))
@@ -150,6 +174,10 @@ WHERE rank <= 5
 """
 
 
+AUTHOR_NETWORK_BY_DECADE_SQL = _NETWORK_CTE + """
+SELECT CAST(year1 // 10 * 10 AS INTEGER) AS decade, author1 AS author, count(*) AS in_degree, count(*) AS out_degree
+FROM edges WHERE year1 // 10 = year2 // 10 GROUP BY ALL
+"""
 MOST_INFLUENCED_SQL = _top_sql("in_degree")
 MOST_INFLUENTIAL_SQL = _top_sql("out_degree")
 AUTHOR_NETWORK_SQL = (

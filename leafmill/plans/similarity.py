@@ -18,8 +18,10 @@ from leafmill.functions.header import (
     extract_release_year,
 )
 from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
+from leafmill.functions.text import clean_text, split_clean_text
 from leafmill.operators import allpairs, lsh, similarity as sim, tfidf
 from leafmill.operators.ranking import top_k_per_group
+from leafmill.operators.wordcount import adjacent_pairs, pair_lift
 from leafmill.plans._common import books, report, text_lines
 from leafmill.session import run_dir
 from leafmill.sources.tables import load_table
@@ -57,6 +59,12 @@ def book_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.book_terms(books(spark, data_dir))
 
 
+def adjacent_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of neighbouring words in the cleaned books, and how much they exceed chance."""
+    words = split_clean_text(clean_text("text"))
+    return pair_lift(books(spark, data_dir, ["text"]).select(F.inline(adjacent_pairs(words))))
+
+
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms of the corpus with corpus and document counts."""
     tf = tfidf.term_counts(books(spark, data_dir))
@@ -301,6 +309,15 @@ w AS (SELECT tf.file_path, tf.term, tf.tf, tf.tf * idf.idf AS weight FROM tf JOI
 """
 
 CLEAN_BOOK_TEXT_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + "SELECT * FROM clean"
+ADJACENT_WORD_PAIRS_SQL = f"""
+WITH w AS (SELECT string_split(clean_text, ' ') AS w FROM ({CLEAN_BOOK_TEXT_SQL}) WHERE clean_text <> ''),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+c AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS count FROM p GROUP BY ALL)
+SELECT first_word, second_word, count,
+       CAST(count AS DOUBLE) * sum(count) OVER ()
+         / (CAST(sum(count) OVER (PARTITION BY first_word) AS DOUBLE) * sum(count) OVER (PARTITION BY second_word)) AS lift
+FROM c
+"""
 BOOK_TERMS_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + "SELECT * FROM terms"
 VOCABULARY_SQL = _MODEL_CTE + "SELECT * FROM vocab"
 INVERSE_DOCUMENT_FREQUENCY_SQL = _MODEL_CTE + "SELECT * FROM idf"

@@ -11,6 +11,7 @@ from leafmill.functions.text import raw_tokens
 from leafmill.operators import countfiles, wordcount
 from leafmill.plans._common import books, report, text_lines
 from leafmill.session import run_dir
+from leafmill.sources.files import read_documents
 from leafmill.sources.ingest import ingest_text_lines as _ingest_text_lines
 from leafmill.sources.sinks import read_counts, write_counts
 from leafmill.sources.tables import load_table
@@ -33,30 +34,30 @@ def count_and_write(spark: SparkSession, lines: DataFrame, output: str, lowercas
     return read_counts(spark, output)
 
 
-def raw_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every whitespace-separated token of all line files, case and punctuation kept."""
     lines = text_lines(spark, data_dir, ["line"])
-    return count_and_write(spark, lines, run_dir(spark, "raw_word_count"), job="raw_word_count")
+    return count_and_write(spark, lines, output or run_dir(spark, "raw_word_count"), job="raw_word_count")
 
 
-def lowercase_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowercase_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tokens of all line files after full Unicode lower-casing, punctuation kept."""
     lines = text_lines(spark, data_dir, ["line"])
-    return count_and_write(spark, lines, run_dir(spark, "lowercase_word_count"), lowercase=True,
+    return count_and_write(spark, lines, output or run_dir(spark, "lowercase_word_count"), lowercase=True,
                            job="lowercase_word_count")
 
 
-def letters_lowercase_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def letters_lowercase_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Words of ASCII letters only (everything else deleted), lower-cased."""
     lines = text_lines(spark, data_dir, ["line"])
-    return count_and_write(spark, lines, run_dir(spark, "letters_lowercase_word_count"), lowercase=True,
+    return count_and_write(spark, lines, output or run_dir(spark, "letters_lowercase_word_count"), lowercase=True,
                            letters_only=True, job="letters_lowercase_word_count")
 
 
-def letters_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def letters_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Words of ASCII letters only, case kept; the run is timed."""
     lines = text_lines(spark, data_dir, ["line"])
-    return count_and_write(spark, lines, run_dir(spark, "letters_word_count"), letters_only=True,
+    return count_and_write(spark, lines, output or run_dir(spark, "letters_word_count"), letters_only=True,
                            job="letters_word_count")
 
 
@@ -85,20 +86,29 @@ def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return wordcount.line_file_summary(text_lines(spark, data_dir))
 
 
-def ingest_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load line files into a lines table with provenance and line numbers."""
-    table = run_dir(spark, "lines_table")
+def ingest_text_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load line files into a lines table with provenance and line numbers.
+
+    ``table`` is the table's folder (a fresh one unless given); lines that it
+    holds already are not added again.
+    """
+    table = table or run_dir(spark, "lines_table")
     report("ingest_text_lines", table=table)
     return _ingest_text_lines(spark, text_lines(spark, data_dir, spread=False), table)
 
 
-def book_files_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_files_word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw token counts over whole book files, headers and trailers included."""
     docs = books(spark, data_dir, ["text"])
-    return count_and_write(spark, docs, run_dir(spark, "book_files_word_count"), text="text",
+    return count_and_write(spark, docs, output or run_dir(spark, "book_files_word_count"), text="text",
                            job="book_files_word_count")
 
 
+def text_folder_word_count(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Raw token counts over a folder of plain-text files, written to ``output``, which must not exist."""
+    return count_and_write(spark, read_documents(spark, folder), output, text="text", job="text_folder_word_count")
+
+
 def book_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole book files split into numbered lines."""
     return wordcount.split_lines(books(spark, data_dir))

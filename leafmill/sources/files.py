@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafmill.functions.text import file_name_of
 
 
-def read_lines(spark: SparkSession, paths, max_split_bytes: int | None = None) -> DataFrame:
+def _plain_path(path: str) -> Column:
+    """A percent-encoded path as it is written on disk; a plus sign is one."""
+    plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    # Spark writes local paths with one slash in some places and with three in others.
+    return F.regexp_replace(plain, "^file:/+", "file:///")
+
+
+def read_lines(spark: SparkSession, paths) -> DataFrame:
     """One row per line of the files under ``paths``: ``file_path, line``.
 
     LF, CR and CRLF end a line and are not part of it; blank lines are rows.
-    Files are split into tasks of at most ``max_split_bytes`` (the session's
-    ``spark.sql.files.maxPartitionBytes`` when None).
+    A byte order mark at the start of a file is not part of its first line.
     """
-    reader = spark.read
-    if max_split_bytes:
-        reader = reader.option("maxPartitionBytes", str(max_split_bytes))
-    df = reader.text(paths)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return spark.read.text(paths).select(_plain_path("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def read_documents(spark: SparkSession, paths) -> DataFrame:
     """One row per whole file: ``file_path, file_name, file_size, modified_at, text``.
 
-    Each file must fit in one row of one task; use :func:`read_lines` for
-    files too large for that.
+    A byte order mark stays in the text. Empty files are rows with an empty
+    text, without ``modified_at``. Each file must fit in one row of one task;
+    use :func:`read_lines` for files too large for that.
     """
-    df = spark.read.text(paths, wholetext=True)
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("text"),
+    files = spark.read.format("binaryFile").load(paths)
+    read = files.select(
+        _plain_path("_metadata.file_path").alias("file_path"),
+        F.col("length").alias("file_size"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("text"),
     )
+    # Spark lists empty files but gives no rows for them.
+    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string").select(_plain_path("path").alias("file_path"))
+    empty = listed.join(read.select("file_path"), "file_path", "left_anti")
+    whole = read.unionByName(empty.withColumns({"file_size": F.lit(0).cast("bigint"), "text": F.lit("")}), allowMissingColumns=True)
+    return with_file_name(whole).select("file_path", "file_name", "file_size", "modified_at", "text")
 
 
 def with_file_name(df: DataFrame, path: str = "file_path") -> DataFrame:

@@ -22,8 +22,13 @@ def write_counts(counts: DataFrame, path: str, word: str = "word", count: str =
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by :func:`write_counts` back as ``word, count``."""
+    """Read a folder written by :func:`write_counts` back as ``word, count``.
+
+    Part files are read whole: reading by lines would take U+FEFF at the
+    start of a file for a byte order mark, where it may begin a word.
+    """
+    lines = spark.read.text(path, wholetext=True).select(F.explode(F.split("value", "\n")).alias("value")).where("value <> ''")
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
+    return lines.select(
         F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("count")
     )

@@ -76,6 +76,8 @@ CASES = [
     (similarity.lexical_diversity_per_book, similarity.LEXICAL_DIVERSITY_PER_BOOK_SQL),
     (wordcount.count_changes_between_runs, wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL),
     (similarity.similar_authors, similarity.SIMILAR_AUTHORS_SQL),
+    (similarity.adjacent_word_pairs, similarity.ADJACENT_WORD_PAIRS_SQL),
+    (network.author_network_by_decade, network.AUTHOR_NETWORK_BY_DECADE_SQL),
 ]
 
 

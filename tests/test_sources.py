@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from leafmill.operators import countfiles, wordcount
+from leafmill.plans.metadata import text_folder_metadata
+from leafmill.plans.wordcount import text_folder_word_count
 from leafmill.sources import read_counts, read_documents, read_lines, with_file_name, write_counts
 from leafmill.sources.ingest import ingest_book_files, ingest_text_lines
 
@@ -42,6 +44,27 @@ def test_line_and_document_readers_agree(spark, scratch):
     assert by_line == by_doc
 
 
+def test_odd_files_are_read_whole(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in {"a b+c.txt": "\ufeffTitle: X\n\ufeffword", "empty.txt": ""}.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    assert {r.file_name for r in with_file_name(read_lines(spark, f"{scratch}/in")).collect()} == {"a b+c.txt"}
+    counts = text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/counts")
+    assert {tuple(r) for r in counts.collect()} == {("\ufeffTitle:", 1), ("X", 1), ("\ufeffword", 1)}
+    with pytest.raises(AnalysisException):
+        text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/counts")
+    meta = text_folder_metadata(spark, f"{scratch}/in", f"{scratch}/meta")
+    assert {(r.file_name, r.title) for r in meta.collect()} == {("a b+c.txt", "X"), ("empty.txt", "")}
+
+
+def test_lines_of_a_file_that_grew_are_numbered_on(spark, scratch):
+    lines = lambda rows: spark.createDataFrame([("/t/a.txt", o, t) for o, t in rows], "file_path string, offset long, line string")
+    ingest_text_lines(spark, lines([(0, "a"), (5, "b")]), f"{scratch}/lines")
+    grown = ingest_text_lines(spark, lines([(0, "a"), (5, "b"), (9, "c")]), f"{scratch}/lines")
+    assert sorted((r.offset, r.line_no) for r in grown.collect()) == [(0, 1), (5, 2), (9, 3)]
+
+
 def test_ingest_books_is_idempotent_and_quarantines_empty_files(spark, scratch):
     rows = [("/c/1.txt", 5, "Hello"), ("/c/2.txt", 0, ""), ("/c/3.txt", 4, "﻿ \t\n"), ("/c/4.txt", 3, "﻿x")]
     files = spark.createDataFrame(rows, "file_path string, file_size long, text string").withColumn(
