@@ -8,7 +8,10 @@
    occurrence, never one for each pair.
 3. Within a document, matches with the same other document are chained: both
    positions must ascend, and gaps cost. A Fenwick tree of best scores finds
-   each match's best predecessor.
+   each match's best predecessor. A match that stays alone is kept only if a
+   seed beside it is the same in both documents: every shared run of
+   ``k + 2 * window - 1`` words has two seeds in a row, though their first
+   occurrences may lie in different documents.
 4. The passages around each chain are aligned word by word, and long, similar
    ones are kept.
 
@@ -42,6 +45,8 @@ ASKED_PARTS = 512
 #: Words beside a chain that alignment may reach. A shared run goes on for less than
 #: K + WINDOW words after its last seed, unless its words repeat themselves.
 MARGIN = 100
+#: Characters of text that are searched for seeds at once.
+SEED_CHUNK = 200_000
 
 
 #: Which bytes are ASCII white space.
@@ -58,19 +63,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return factors.cumprod(dtype=np.uint64)
 
 
-def _word_hashes(text: str) -> np.ndarray:
-    """A hash of each lower-cased word, from one running sum over the text's bytes."""
-    data = np.frombuffer(text.encode().lower(), np.uint8)
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word, from one running sum over the bytes, and where it starts."""
+    data = np.frombuffer(text, np.uint8)
     space = np.concatenate(([True], _IS_SPACE[data], [True]))
     edge = np.flatnonzero(space[1:] != space[:-1])
     start, end = edge[::2], edge[1::2]
-    if not len(start):
-        return np.empty(0, np.uint64)
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = 1 << max(16, len(data).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _powers(_BASE, size)[: len(data)], out=total[1:])
     # The inverse power takes the word's place in the text out of its sum.
-    return (total[end] - total[start]) * _powers(_INVERSE, size)[start]
+    return (total[end] - total[start]) * _powers(_INVERSE, size)[start], start
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -88,39 +91,87 @@ def _sliding(best: np.ufunc, x: np.ndarray, window: int) -> np.ndarray:
     return x
 
 
-def seeds(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and word positions of a text's seeds (none for fewer than ``k`` words)."""
-    one = _mix(_word_hashes(text))
+def _between(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in one of the disjoint ranges."""
+    some = ends > starts
+    change = np.zeros(n + 1, np.int8)
+    change[starts[some]] += 1
+    change[ends[some]] -= 1
+    return change[:n].cumsum(dtype=np.int8).astype(bool)
+
+
+def _beside(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each seed, a byte of each of the four seeds before it and the four after it (0: none)."""
+    n = len(hashes)
+    short, owners = np.pad(hashes.astype(np.uint8), 4), np.pad(owner, 4, constant_values=-1)
+    near = [np.where(owners[i : i + n] == owner, short[i : i + n], np.uint8(0)) for i in (0, 1, 2, 3, 5, 6, 7, 8)]
+    return np.stack(near, axis=1).view(np.int64)[:, 0]
+
+
+def share_neighbour(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the seeds before, or those after, have one in common; two text ends count as one."""
+    a, b = (np.ascontiguousarray(x).view(np.uint8).reshape(-1, 2, 4) for x in (a, b))
+    return (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3))
+
+
+def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of several texts: each one's text (by index), hash, word position and neighbours.
+
+    The texts are hashed as one, with so many words between them that no
+    window holds shingles of two. Fewer than ``k`` words have no seed.
+    """
+    data = [t.encode().lower() for t in texts]
+    between = b" " + b". " * (window + k)
+    hashes, word_at = _word_hashes(between.join([*data, b""]))
+    sizes = np.fromiter(map(len, data), np.int64, len(data))
+    text_at = np.cumsum(sizes + len(between)) - sizes - len(between)
+    first = np.searchsorted(word_at, text_at)
+    # Shingles of each text, and the windows that hold nothing else; a short text has one window.
+    end = np.searchsorted(word_at, text_at + sizes) - k + 1
+    last_window = np.where(end > first, np.maximum(first + 1, end - window + 1), first)
+    one = _mix(hashes)
     n = len(one) - k + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
     mixed = one[:n]
     for shift in range(1, k):
         mixed = mixed * np.uint64(_BASE) + one[shift : shift + n]
-    mixed = _mix(mixed)
-    window = min(window, n)
+    inside = _between(first, end, n)
+    mixed = np.where(inside, _mix(mixed), np.uint64(2**64 - 1))
     # A shingle is a seed if it is the least of any window that holds it.
-    least = np.pad(_sliding(np.minimum, mixed, window), window - 1)
-    at = np.flatnonzero(_sliding(np.maximum, least, window) == mixed)
+    least = _sliding(np.minimum, mixed, window)
+    least = np.pad(np.where(_between(first, last_window, len(least)), least, np.uint64(0)), window - 1)
+    at = np.flatnonzero((_sliding(np.maximum, least, window) == mixed) & inside)
+    owner = np.searchsorted(first, at, side="right") - 1
     # Words that repeat themselves, such as one word over and over, give the same
     # seed at every step: keep one for each window.
-    new = np.concatenate(([True], mixed[at[1:]] != mixed[at[:-1]]))
+    new = np.ones(len(at), bool)
+    new[1:] = (mixed[at[1:]] != mixed[at[:-1]]) | (owner[1:] != owner[:-1])
     step = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // window
-    at = at[new | np.concatenate(([True], step[1:] != step[:-1]))]
-    return mixed[at].view(np.int64), at.astype(np.int32)
+    new[1:] |= step[1:] != step[:-1]
+    at, owner = at[new], owner[new]
+    return owner, mixed[at].view(np.int64), (at - first[owner]).astype(np.int32), _beside(mixed[at], owner)
+
+
+def _chunks(texts: list[str], size: int) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts that have about ``size`` characters together, with the first one's index."""
+    start, total = 0, 0
+    for i, text in enumerate(texts):
+        total += len(text)
+        if total >= size or i == len(texts) - 1:
+            yield start, texts[start : i + 1]
+            start, total = i + 1, 0
 
 
 def seed_table(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
-    """``seed, doc_id, position`` of all seeds of all documents."""
+    """``seed, doc_id, position, beside`` of all seeds of all documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [seeds(t.as_py() or "", k, window) for t in batch.column(1)]
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(at) for _, at in found])
-            hashes, places = (np.concatenate(x) if x else np.empty(0, kind) for x, kind in zip(list(zip(*found)) or ([], []), (np.int64, np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.int32())], ["seed", "doc_id", "position"])
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for start, texts in _chunks([t or "" for t in batch.column(1).to_pylist()], SEED_CHUNK):
+                owner, *columns = seeds(texts, k, window)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[start + owner], *columns)], ["doc_id", "seed", "position", "beside"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "seed bigint, doc_id bigint, position int")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, seed bigint, position int, beside bigint")
 
 
 def chain(matches: list[tuple[int, int]], k: int = K, gap_cost: float = GAP_COST) -> list[list[tuple[int, int]]]:
@@ -234,23 +285,31 @@ def aligned_passages(
     return [(i, x, j, y, equal / max(x - i, y - j)) for i, x, j, y, equal in joined if x > i and y > j]
 
 
-def _chains(table: DataFrame) -> DataFrame:
-    """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides."""
-    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n")).where("n > 1")
+def _chains(table: DataFrame, keep_lone: bool = False) -> DataFrame:
+    """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides.
+
+    ``keep_lone`` keeps single matches without a common seed beside them too.
+    """
+    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position", "beside")).alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = table.join(first.select("seed", "first"), "seed").where("doc_id <> first.doc_id")
     # A document has one match for each of its seeds at most.
-    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"))).alias("matches"))
+    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"), "beside", F.col("first.beside").alias("beside_there"))).alias("matches"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, matches in zip(batch.column(0).to_pylist(), batch.column(1)):
-                source, here, there = (f.to_numpy() for f in matches.values.flatten())
+                source, here, there, *beside = (f.to_numpy() for f in matches.values.flatten())
+                backed = share_neighbour(*beside) | keep_lone
                 order = np.argsort(source, kind="stable")
                 cuts = np.flatnonzero(np.diff(source[order])) + 1
                 for group in np.split(order, cuts):
+                    if len(group) == 1 and not backed[group[0]]:
+                        continue
+                    sure = set(here[group[backed[group]]].tolist())
                     for links in chain(list(zip(here[group].tolist(), there[group].tolist()))):
-                        rows.append((doc_id, int(source[group[0]]), [x for x, _ in links], [y for _, y in links]))
+                        if len(links) > 1 or links[0][0] in sure:
+                            rows.append((doc_id, int(source[group[0]]), [x for x, _ in links], [y for _, y in links]))
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "source_id", "here", "there"])
@@ -307,7 +366,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     over and over is matched with its first run only, which may be too short.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    chains = cut_lineage(_chains(seed_table(docs)))
+    chains = cut_lineage(_chains(seed_table(docs), keep_lone=min_words < K + 2 * WINDOW - 1))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
