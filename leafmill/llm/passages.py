@@ -8,10 +8,7 @@
    occurrence, never one for each pair.
 3. Within a document, matches with the same other document are chained: both
    positions must ascend, and gaps cost. A Fenwick tree of best scores finds
-   each match's best predecessor. A match that stays alone is kept only if a
-   seed beside it is the same in both documents: every shared run of
-   ``k + 2 * window - 1`` words has two seeds in a row, though their first
-   occurrences may lie in different documents.
+   each match's best predecessor.
 4. The passages around each chain are aligned word by word, and long, similar
    ones are kept.
 
@@ -100,22 +97,8 @@ def _between(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return change[:n].cumsum(dtype=np.int8).astype(bool)
 
 
-def _beside(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """For each seed, a byte of each of the four seeds before it and the four after it (0: none)."""
-    n = len(hashes)
-    short, owners = np.pad(hashes.astype(np.uint8), 4), np.pad(owner, 4, constant_values=-1)
-    near = [np.where(owners[i : i + n] == owner, short[i : i + n], np.uint8(0)) for i in (0, 1, 2, 3, 5, 6, 7, 8)]
-    return np.stack(near, axis=1).view(np.int64)[:, 0]
-
-
-def share_neighbour(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the seeds before, or those after, have one in common; two text ends count as one."""
-    a, b = (np.ascontiguousarray(x).view(np.uint8).reshape(-1, 2, 4) for x in (a, b))
-    return (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3))
-
-
-def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The seeds of several texts: each one's text (by index), hash, word position and neighbours.
+def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of several texts: each one's text (by index), hash and word position.
 
     The texts are hashed as one, with so many words between them that no
     window holds shingles of two. Fewer than ``k`` words have no seed.
@@ -148,7 +131,7 @@ def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarra
     step = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // window
     new[1:] |= step[1:] != step[:-1]
     at, owner = at[new], owner[new]
-    return owner, mixed[at].view(np.int64), (at - first[owner]).astype(np.int32), _beside(mixed[at], owner)
+    return owner, mixed[at].view(np.int64), (at - first[owner]).astype(np.int32)
 
 
 def _chunks(texts: list[str], size: int) -> Iterator[tuple[int, list[str]]]:
@@ -162,16 +145,16 @@ def _chunks(texts: list[str], size: int) -> Iterator[tuple[int, list[str]]]:
 
 
 def seed_table(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
-    """``seed, doc_id, position, beside`` of all seeds of all documents."""
+    """``seed, doc_id, position`` of all seeds of all documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, texts in _chunks([t or "" for t in batch.column(1).to_pylist()], SEED_CHUNK):
                 owner, *columns = seeds(texts, k, window)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[start + owner], *columns)], ["doc_id", "seed", "position", "beside"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[start + owner], *columns)], ["doc_id", "seed", "position"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, seed bigint, position int, beside bigint")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, seed bigint, position int")
 
 
 def chain(matches: list[tuple[int, int]], k: int = K, gap_cost: float = GAP_COST) -> list[list[tuple[int, int]]]:
@@ -285,31 +268,23 @@ def aligned_passages(
     return [(i, x, j, y, equal / max(x - i, y - j)) for i, x, j, y, equal in joined if x > i and y > j]
 
 
-def _chains(table: DataFrame, keep_lone: bool = False) -> DataFrame:
-    """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides.
-
-    ``keep_lone`` keeps single matches without a common seed beside them too.
-    """
-    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position", "beside")).alias("first"), F.count("*").alias("n")).where("n > 1")
+def _chains(table: DataFrame) -> DataFrame:
+    """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides."""
+    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = table.join(first.select("seed", "first"), "seed").where("doc_id <> first.doc_id")
     # A document has one match for each of its seeds at most.
-    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"), "beside", F.col("first.beside").alias("beside_there"))).alias("matches"))
+    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"))).alias("matches"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, matches in zip(batch.column(0).to_pylist(), batch.column(1)):
-                source, here, there, *beside = (f.to_numpy() for f in matches.values.flatten())
-                backed = share_neighbour(*beside) | keep_lone
+                source, here, there = (f.to_numpy() for f in matches.values.flatten())
                 order = np.argsort(source, kind="stable")
                 cuts = np.flatnonzero(np.diff(source[order])) + 1
                 for group in np.split(order, cuts):
-                    if len(group) == 1 and not backed[group[0]]:
-                        continue
-                    sure = set(here[group[backed[group]]].tolist())
                     for links in chain(list(zip(here[group].tolist(), there[group].tolist()))):
-                        if len(links) > 1 or links[0][0] in sure:
-                            rows.append((doc_id, int(source[group[0]]), [x for x, _ in links], [y for _, y in links]))
+                        rows.append((doc_id, int(source[group[0]]), [x for x, _ in links], [y for _, y in links]))
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["doc_id", "source_id", "here", "there"])
@@ -366,7 +341,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     over and over is matched with its first run only, which may be too short.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    chains = cut_lineage(_chains(seed_table(docs), keep_lone=min_words < K + 2 * WINDOW - 1))
+    chains = cut_lineage(_chains(seed_table(docs)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

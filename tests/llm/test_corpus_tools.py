@@ -133,6 +133,15 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert set(left) == {1, 2, 4, 5, 6, 7} and left[2].split() == (prose(3, 90) + " " + prose(4, 70)).split()
 
 
+def test_seeds_do_not_depend_on_the_texts_beside():
+    texts = ["", prose(1, 400), "a b", "was " * 900, prose(2, 12), " \n", prose(3, 21) + " \u3000", ""]
+    owner, *together = passages.seeds(texts)
+    for i, text in enumerate(texts):
+        _, *alone = passages.seeds([text])
+        assert all((a[owner == i] == b).all() and len(b) == (owner == i).sum() for a, b in zip(together, alone))
+    assert set(owner) == {1, 3, 4, 6}
+
+
 def test_statistics_match_a_plain_count():
     text = "a b c\na b c\n\nx # y a b c"
     assert quality_rules.text_statistics(text) == (12, 12, 1, 1, 9)
