@@ -5,7 +5,9 @@
    seed, wherever the run stands.
 2. Every seed that occurs elsewhere is matched with its first occurrence in
    the corpus. A passage held by many documents so gives one match for each
-   occurrence, never one for each pair.
+   occurrence, never one for each pair. Where seeds repeat, whole runs of
+   ``min_words`` words are matched with their own first occurrence as well, as
+   the seeds' may be in a document that holds only a fragment.
 3. Within a document, matches with the same other document are chained: both
    positions must ascend, and gaps cost. A Fenwick tree of best scores finds
    each match's best predecessor.
@@ -97,6 +99,14 @@ def _between(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     return change[:n].cumsum(dtype=np.int8).astype(bool)
 
 
+def _spaced(at: np.ndarray, new: np.ndarray, size: int) -> np.ndarray:
+    """Which places are the first or last of a step of ``size``; steps start over where ``new`` is set."""
+    step = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // size
+    new = new.copy()
+    new[1:] |= step[1:] != step[:-1]
+    return new | np.append(new[1:], True)
+
+
 def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The seeds of several texts: each one's text (by index), hash and word position.
 
@@ -125,12 +135,11 @@ def seeds(texts: list[str], k: int = K, window: int = WINDOW) -> tuple[np.ndarra
     at = np.flatnonzero((_sliding(np.maximum, least, window) == mixed) & inside)
     owner = np.searchsorted(first, at, side="right") - 1
     # Words that repeat themselves, such as one word over and over, give the same
-    # seed at every step: keep one for each window.
+    # seed at every step: keep the first and last of each window, so that no window is without.
     new = np.ones(len(at), bool)
     new[1:] = (mixed[at[1:]] != mixed[at[:-1]]) | (owner[1:] != owner[:-1])
-    step = (at - at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]) // window
-    new[1:] |= step[1:] != step[:-1]
-    at, owner = at[new], owner[new]
+    kept = _spaced(at, new, window)
+    at, owner = at[kept], owner[kept]
     return owner, mixed[at].view(np.int64), (at - first[owner]).astype(np.int32)
 
 
@@ -157,6 +166,48 @@ def seed_table(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, seed bigint, position int")
 
 
+def runs_near(text: str, places: np.ndarray, n_words: int, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the runs of ``n_words`` words that may stand elsewhere too.
+
+    ``places`` are the ascending positions of the text's repeated seeds. A run
+    that is repeated has one in each of its windows.
+    """
+    one = _mix(_word_hashes(text.encode().lower())[0])
+    cuts = np.flatnonzero(np.diff(places) > window) + 1
+    first, last = places[np.append(0, cuts)], places[np.append(cuts, len(places)) - 1]
+    starts = np.maximum(first - window + 1, 0)
+    ends = np.minimum(last + window + k - 1, len(one)) - n_words + 1
+    at = np.unique(np.concatenate([np.arange(i, j) for i, j in zip(starts, ends)]))
+    size = 1 << max(16, len(one).bit_length())
+    total = np.zeros(len(one) + 1, np.uint64)
+    np.cumsum(one * _powers(_BASE, size)[: len(one)], out=total[1:])
+    runs = _mix((total[at + n_words] - total[at]) * _powers(_INVERSE, size)[at])
+    # Equal runs that overlap are words that repeat themselves.
+    order = np.lexsort((at, runs))
+    at, runs = at[order], runs[order]
+    kept = _spaced(at, np.append(True, runs[1:] != runs[:-1])[: len(at)], n_words)
+    return runs[kept].view(np.int64), at[kept].astype(np.int32)
+
+
+def run_table(docs: DataFrame, repeated: DataFrame, n_words: int) -> DataFrame:
+    """``seed, doc_id, position`` of all runs of ``n_words`` words around ``repeated`` seeds."""
+    places = repeated.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("position")).alias("places"))
+    # Fewer seeds than that leave a window of the run without one.
+    places = places.where(F.size("places") * WINDOW + WINDOW > n_words - K)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, places = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            for start, texts in _chunks([t or "" for t in batch.column(2).to_pylist()], SEED_CHUNK):
+                found = [runs_near(t, places[start + i].values.to_numpy(), n_words) for i, t in enumerate(texts)]
+                owner = np.repeat(ids[start : start + len(texts)], [len(at) for _, at in found])
+                columns = (owner, *map(np.concatenate, zip(*found)))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "seed", "position"])
+
+    joined = places.join(docs, F.col("of") == F.col("doc_id")).select("doc_id", "places", "text")
+    return joined.mapInArrow(find, "doc_id bigint, seed bigint, position int")
+
+
 def chain(matches: list[tuple[int, int]], k: int = K, gap_cost: float = GAP_COST) -> list[list[tuple[int, int]]]:
     """Split matches (position here, position there) into collinear chains.
 
@@ -268,12 +319,23 @@ def aligned_passages(
     return [(i, x, j, y, equal / max(x - i, y - j)) for i, x, j, y, equal in joined if x > i and y > j]
 
 
-def _chains(table: DataFrame) -> DataFrame:
+def _with_first(table: DataFrame) -> DataFrame:
+    """``doc_id, position`` of all seeds that several documents hold, and the ``first`` place of each."""
+    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
+    return table.join(first.select("seed", "first"), "seed").select("doc_id", "position", "first")
+
+
+def _chains(docs: DataFrame, min_words: int) -> DataFrame:
     """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides."""
-    first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = table.join(first.select("seed", "first"), "seed").where("doc_id <> first.doc_id")
-    # A document has one match for each of its seeds at most.
-    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"))).alias("matches"))
+    repeated = cut_lineage(_with_first(seed_table(docs)))
+    match = ["doc_id", F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there")]
+    runs = _with_first(run_table(docs, repeated, min_words)).where("doc_id <> first.doc_id").select(*match)
+    # Runs overlap: one in each window is enough to follow them.
+    shift, window = (F.col("there") - F.col("position")).alias("shift"), F.floor(F.col("position") / WINDOW).alias("window")
+    runs = runs.groupBy("doc_id", "source", shift, window).agg(F.min("position").alias("position"))
+    matches = repeated.where("doc_id <> first.doc_id").select(*match).unionByName(runs.select("doc_id", "source", "position", (F.col("position") + F.col("shift")).alias("there")))
+    # A document has two matches for each of its seeds at most.
+    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "position", "there")).alias("matches"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -337,11 +399,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     earlier one (``source_id``, by the order of ids), in words from 0, and
     which share of the words is equal once both are aligned; A-Z and a-z are
     alike. ``words_crc32`` identifies the passage's lower-cased words. Null,
-    empty and short texts have no passages; no rows give none. One word repeated
-    over and over is matched with its first run only, which may be too short.
+    empty and short texts have no passages; no rows give none.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    chains = cut_lineage(_chains(seed_table(docs)))
+    chains = cut_lineage(_chains(docs, min_words))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -133,6 +133,14 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert set(left) == {1, 2, 4, 5, 6, 7} and left[2].split() == (prose(3, 90) + " " + prose(4, 70)).split()
 
 
+def test_fragments_elsewhere_do_not_hide_a_repeat(spark):
+    words = prose(1, 70).split()
+    texts = [words[:40], words[30:], words, words, ["was"] * 40, ["was"] * 60, ["was"] * 60]
+    docs = table(spark, [(i, f"{prose(10 + i, 60)} {' '.join(t)} {prose(20 + i, 60)}") for i, t in enumerate(texts)])
+    found = passages.repeated_passages(docs).groupBy("doc_id", "source_id").agg(F.min("start_word"), F.max("n_words"))
+    assert {tuple(r) for r in found.collect()} == {(3, 2, 60, 70), (6, 5, 60, 60)}
+
+
 def test_seeds_do_not_depend_on_the_texts_beside():
     texts = ["", prose(1, 400), "a b", "was " * 900, prose(2, 12), " \n", prose(3, 21) + " \u3000", ""]
     owner, *together = passages.seeds(texts)
