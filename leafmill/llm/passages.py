@@ -11,8 +11,8 @@
 3. Within a document, matches with the same other document are chained: both
    positions must ascend, and gaps cost. A Fenwick tree of best scores finds
    each match's best predecessor.
-4. The passages around each chain are aligned word by word, and long, similar
-   ones are kept.
+4. The words around each chain are aligned, and the longest stretches that are
+   similar enough are kept.
 
 Documents are known by ``doc_id``: rows without one take no part, and rows that
 share one count as one document.
@@ -263,17 +263,19 @@ def _same(a: list, b: list, i: int, j: int) -> int:
     return n
 
 
-def align(a: list, b: list, i: int, j: int, reach: int = 12) -> tuple[int, int, int]:
+def align(a: list, b: list, i: int, j: int, reach: int = 12) -> list[tuple[int, int, int]]:
     """Extend an alignment to the right of ``a[i]`` and ``b[j]``.
 
     Where the words differ, it goes on at the nearest place within ``reach``
-    words on either side where three words agree again. Returns the ends on
-    both sides and the number of equal words.
+    words on either side where three words agree again. Returns the runs of
+    equal words: where each starts on both sides, and its length.
     """
-    equal = 0
+    runs = []
     while True:
         n = _same(a, b, i, j)
-        i, j, equal = i + n, j + n, equal + n
+        if n:
+            runs.append((i, j, n))
+        i, j = i + n, j + n
         ahead: dict[tuple, int] = {}
         near = b[j : j + reach + 3]
         for y, words in enumerate(zip(near, near[1:], near[2:])):
@@ -281,42 +283,76 @@ def align(a: list, b: list, i: int, j: int, reach: int = 12) -> tuple[int, int,
         near = a[i : i + reach + 3]
         steps = [(x + ahead[words], x, ahead[words]) for x, words in enumerate(zip(near, near[1:], near[2:])) if words in ahead]
         if not steps:
-            return i, j, equal
+            return runs
         _, x, y = min(steps)
         i, j = i + x, j + y
 
 
+def similar_stretches(runs: list[tuple[int, int, int]], similarity: float, min_words: int) -> list[tuple[int, int, int, int, float]]:
+    """The longest stretches of an alignment whose share of equal words is at least ``similarity``.
+
+    ``runs`` are those of :func:`align`, in order. The longest stretch comes
+    first, then those of ``min_words`` or more on either side of it. Returns
+    ``start, end`` in ``a`` and in ``b``, and the share.
+    """
+    found, rest = [], [np.array(runs, np.int64).reshape(-1, 3)]
+    while rest:
+        part = rest.pop()
+        if not len(part) or part[-1, 0] + part[-1, 2] - part[0, 0] < min_words:
+            continue
+        i, j, n = part.T
+        x, y, equal = i + n, j + n, n.cumsum()
+        best = (0, 0, 0)
+        for start in range(len(part)):
+            if x[-1] - i[start] <= best[0]:
+                break
+            size = np.maximum(x[start:] - i[start], y[start:] - j[start])
+            end = start + int(np.flatnonzero(equal[start:] - equal[start] + n[start] >= similarity * size)[-1])
+            best = max(best, (int(x[end] - i[start]), -start, end))
+        length, start, end = best[0], -best[1], best[2]
+        if length < min_words:
+            continue
+        same = int(equal[end] - equal[start] + n[start])
+        found.append((int(i[start]), int(x[end]), int(j[start]), int(y[end]), same / max(length, int(y[end] - j[start]))))
+        rest += [part[:start], part[end + 1 :]]
+    return found
+
+
 def aligned_passages(
-    a: list, b: list, anchors: list[tuple[int, int]], similarity: float, k: int = K
+    a: list, b: list, anchors: list[tuple[int, int]], similarity: float, min_words: int, k: int = K
 ) -> list[tuple[int, int, int, int, float]]:
     """The similar stretches of two word lists along a chain of seeds.
 
-    Each seed not covered yet is extended to both sides. Neighbouring
-    stretches are joined while the share of equal words stays at least
-    ``similarity``. Returns ``start, end`` in ``a`` and in ``b``, and the share.
+    Each seed that no run of equal words holds yet is extended to both sides.
+    Returns ``start, end`` in ``a`` and in ``b``, and the share of equal words.
     """
-    found: list[list[int]] = []
+    alignments: list[list[tuple[int, int, int]]] = []
+    covered: dict[int, list[tuple[int, int]]] = {}
     back_a, back_b = a[::-1], b[::-1]
     for i, j in anchors:
-        if found and (i < found[-1][1] or j < found[-1][3]):
-            continue
-        if a[i : i + k] != b[j : j + k]:
+        if a[i : i + k] != b[j : j + k] or any(start <= i < end for start, end in covered.get(j - i, ())):
             continue
-        right_a, right_b, after = align(a, b, i, j)
-        left_a, left_b, before = align(back_a, back_b, len(a) - i, len(b) - j)
-        found.append([len(a) - left_a, right_a, len(b) - left_b, right_b, after + before])
-    joined: list[list[int]] = []
-    for part in found:
-        if joined:
-            last = joined[-1]
-            # The later stretch may have grown back over the earlier one.
-            overlap = max(0, last[1] - part[0], last[3] - part[2])
-            equal = last[4] + part[4] - overlap
-            if equal >= similarity * max(part[1] - last[0], part[3] - last[2]):
-                joined[-1] = [last[0], part[1], last[2], part[3], equal]
-                continue
-        joined.append(part)
-    return [(i, x, j, y, equal / max(x - i, y - j)) for i, x, j, y, equal in joined if x > i and y > j]
+        before = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in align(back_a, back_b, len(a) - i, len(b) - j)]
+        after = align(a, b, i, j)
+        if before and before[0][0] + before[0][2] == i and before[0][1] + before[0][2] == j:
+            x, y, n = before.pop(0)
+            after[0] = (x, y, n + after[0][2])
+        alignments.append(before[::-1] + after)
+        for x, y, n in alignments[-1]:
+            covered.setdefault(y - x, []).append((x, x + n))
+    if len(alignments) > 1:
+        # Neighbouring alignments may be similar as a whole; a later one may have grown back over an earlier.
+        joined: list[tuple[int, int, int]] = []
+        for x, y, n in (run for runs in alignments for run in runs):
+            over = max(0, joined[-1][0] + joined[-1][2] - x, joined[-1][1] + joined[-1][2] - y) if joined else 0
+            if over < n:
+                joined.append((x + over, y + over, n - over))
+        alignments.append(joined)
+    found: list[tuple[int, int, int, int, float]] = []
+    for part in sorted({p for runs in alignments for p in similar_stretches(runs, similarity, min_words)}, key=lambda p: (p[0] - p[1], p)):
+        if not any(x[0] <= part[0] and part[1] <= x[1] for x in found):
+            found.append(part)
+    return found
 
 
 def _with_first(table: DataFrame) -> DataFrame:
@@ -413,9 +449,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                     continue
                 a, b = here["words"].split(), there["words"].split()
                 anchors = [(i - here["start"], j - there["start"]) for i, j in zip(here["places"], there["places"])]
-                for i, x, j, y, share in aligned_passages(a, b, anchors, similarity):
-                    if x - i >= min_words and share >= similarity:
-                        rows.append((chain_of["doc_id"], here["start"] + i, x - i, zlib.crc32(b" ".join(a[i:x])), chain_of["source_id"], there["start"] + j, y - j, share))
+                for i, x, j, y, share in aligned_passages(a, b, anchors, similarity, min_words):
+                    rows.append((chain_of["doc_id"], here["start"] + i, x - i, zlib.crc32(b" ".join(a[i:x])), chain_of["source_id"], there["start"] + j, y - j, share))
             names = [f.split()[0] for f in PASSAGES.split(", ")]
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 8, kinds)], names)

@@ -141,6 +141,15 @@ def test_fragments_elsewhere_do_not_hide_a_repeat(spark):
     assert {tuple(r) for r in found.collect()} == {(3, 2, 60, 70), (6, 5, 60, 60)}
 
 
+def test_an_exact_passage_is_found_inside_pages_of_one_template(spark):
+    core, template = prose(1, 52), prose(2, 200).split()
+    # Every page fills in two of five words itself.
+    page = lambda seed: [own if n % 5 < 2 else word for n, (word, own) in enumerate(zip(template, prose(seed, 200).split()))]
+    docs = table(spark, [(i, " ".join([*page(i + 10)[:100], core, *page(i + 10)[100:]])) for i in (1, 2)])
+    (found,) = passages.repeated_passages(docs).collect()
+    assert found["similarity"] >= 0.8 and found["start_word"] <= 100 and found["start_word"] + found["n_words"] >= 152
+
+
 def test_seeds_do_not_depend_on_the_texts_beside():
     texts = ["", prose(1, 400), "a b", "was " * 900, prose(2, 12), " \n", prose(3, 21) + " \u3000", ""]
     owner, *together = passages.seeds(texts)
