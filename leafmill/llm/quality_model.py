@@ -18,12 +18,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafmill.session import cut_lineage
+from leafmill.session import cut_lineage, run_dir
 
 VIEWS = ("text", "page")
 #: A view passes on labels that it gives at least this probability.
 CONFIDENT = 0.95
-#: Words held by fewer documents of the sample say nothing about others.
+#: Words held by fewer documents say nothing about others.
 LEAST_HOLDERS = 8
 
 
@@ -53,36 +53,34 @@ def _score(models: dict[str, LogisticRegressionModel], rows: DataFrame) -> DataF
     return scored.withColumns({f"{v}_odds": _log_odds(f"{v}_probability") for v in VIEWS}).drop(*[f"{v}_probability" for v in VIEWS])
 
 
-def score_documents(
-    docs: DataFrame, labels: DataFrame, rounds: int = 3, most_labelled: int = 10_000, most_unlabelled: int = 10_000
-) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, rounds: int = 3, most_labelled: int = 10_000) -> DataFrame:
     """``doc_id, text_score, page_score, score`` and ``good`` of every document.
 
     ``docs`` has ``doc_id, text, lang, source``; ``labels`` has ``doc_id`` and
     ``label`` (1 for documents to keep, 0 for others). Models are fitted on at
-    most ``most_labelled`` labelled and ``most_unlabelled`` other documents,
-    picked by a hash of their ids; all documents are scored. Scores are
+    most ``most_labelled`` labelled documents, picked by a hash of their ids,
+    and on all without a label; all documents are scored. Scores are
     probabilities and ``good`` means 0.5 or more. Null columns count as empty.
     If all labels agree, every document gets that label as its score; without
     labels scores are null and no document is rejected.
     """
-    pick = lambda df, n: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     labelled = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").cast("double").alias("label"))
-    known = pick(labelled.join(docs.select("doc_id").distinct(), "doc_id"), most_labelled)
-    others = pick(docs.select("doc_id").where("doc_id is not null").distinct().join(labelled, "doc_id", "left_anti"), most_unlabelled)
-    # At most most_labelled + most_unlabelled ids, so that the texts stay where they are.
-    chosen = cut_lineage(known.unionByName(others.withColumn("label", F.lit(None).cast("double"))))
-    least, most = chosen.agg(F.min("label"), F.max("label")).first()
+    known = cut_lineage(labelled.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
+    least, most = known.agg(F.min("label"), F.max("label")).first()
     if least == most:
         same = F.lit(least).cast("double")
         return docs.select("doc_id", same.alias("text_score"), same.alias("page_score"), same.alias("score"), F.coalesce(same >= 0.5, F.lit(True)).alias("good"))
-    sample = cut_lineage(_viewed(docs.join(F.broadcast(chosen), "doc_id"), "doc_id", "label"))
-    # The text view sees which words occur, as far as several documents hold them.
-    count = CountVectorizer(inputCol="words", outputCol="text_features", vocabSize=30_000, minDF=LEAST_HOLDERS, binary=True).fit(sample)
-    sample = cut_lineage(count.transform(sample).drop("words"))
+    viewed = _viewed(docs, "doc_id")
+    # The text view sees which words occur, as far as several documents hold them. All such words count.
+    count = CountVectorizer(inputCol="words", outputCol="text_features", vocabSize=2**31 - 1, minDF=LEAST_HOLDERS, binary=True).fit(viewed)
+    # Stored as Parquet, where the features take a fraction of the room of a checkpoint.
+    folder = run_dir(docs.sparkSession, "quality_features")
+    status = labelled.select("doc_id", F.lit(True).alias("has_label")).join(known, "doc_id", "left")
+    count.transform(viewed).drop("words").join(status, "doc_id", "left").write.parquet(folder)
+    features = docs.sparkSession.read.parquet(folder)
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(4)) == 0
-    training = sample.where(F.col("label").isNotNull() & ~held_back)
-    pool = sample.where("label is null")
+    training = features.where(F.col("label").isNotNull() & ~held_back)
+    pool = features.where("has_label is null and doc_id is not null")
 
     sets = {view: training for view in VIEWS}
     for n in range(rounds + 1):
@@ -100,8 +98,8 @@ def score_documents(
         VectorAssembler(inputCols=[f"{v}_odds" for v in VIEWS], outputCol="odds"),
         LogisticRegression(featuresCol="odds", labelCol="label", family="binomial", maxIter=50, regParam=0.001, probabilityCol="both"),
     ])
-    judge = combine.fit(_score(models, sample.where(F.col("label").isNotNull() & held_back)))
-    scored = judge.transform(_score(models, count.transform(_viewed(docs, "doc_id")).drop("words")))
+    judge = combine.fit(_score(models, features.where(F.col("label").isNotNull() & held_back)))
+    scored = judge.transform(_score(models, features))
     chance = lambda view: 1 / (1 + F.exp(-F.col(f"{view}_odds")))
     score = vector_to_array("both")[1]
     return scored.select("doc_id", chance("text").alias("text_score"), chance("page").alias("page_score"), score.alias("score"), (score >= 0.5).alias("good"))

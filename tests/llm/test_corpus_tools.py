@@ -227,6 +227,16 @@ def test_quality_scores_hold_on_unseen_documents(spark):
     assert np.mean([r["good"] == (r["doc_id"] % 3 != 0) for r in scored]) > 0.95
 
 
+def test_quality_words_of_a_small_source_count(spark):
+    # Of 24,000 documents, 12 of a bad source hold a word that no labelled one does. All texts are of one length.
+    rows = [(i, "sound text" if i % 2 else "trash text", "en", "good" if i % 2 else "bad") for i in range(24_000)]
+    rows += [(30_000 + i, "roska text", "en", "bad") for i in range(12)] + [(40_000, "roska text", "en", None), (40_001, "other text", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id bigint, label int")
+    scored = {r["doc_id"]: r["text_score"] for r in quality_model.score_documents(docs, labels, rounds=1).where("doc_id >= 40000").collect()}
+    assert scored[40_000] < scored[40_001]
+
+
 def test_calls_follow_what_they_use(spark):
     # A made-up conversation: call b uses a's result, c and d use each other's.
     call = lambda name, arguments: {"id": name, "name": "look", "arguments": arguments}
