@@ -86,11 +86,13 @@ def judge(described: DataFrame, labelled: DataFrame, most_labelled: int = 20_000
     """Add the forest's ``probability`` that a finding is a secret.
 
     ``labelled`` has FEATURES and ``label``; the forest is fitted on at most
-    ``most_labelled`` of its rows, picked by hash. Labels of one kind alone
+    ``most_labelled`` of its rows with each label, picked by hash, so that rare
+    secrets are not lost among other findings. Labels of one kind alone
     give that kind's probability to every finding, and none give null.
     """
     order = F.xxhash64("candidate", "before", "after")
-    sample = cut_lineage(labelled.orderBy(order, "doc_id", "start").limit(most_labelled).select(*FEATURES, "label"))
+    of_label = lambda label: labelled.where(F.col("label") == label).orderBy(order, "doc_id", "start").limit(most_labelled).select(*FEATURES, "label")
+    sample = cut_lineage(of_label(0).unionByName(of_label(1)))
     least, most = sample.agg(F.min("label"), F.max("label")).first()
     if least == most:
         return described.withColumn("probability", F.lit(least).cast("double"))

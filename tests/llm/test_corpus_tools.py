@@ -220,6 +220,16 @@ def test_secrets_are_told_from_other_codes_and_replaced(spark):
     assert all(cleaned[i] == t for i, t in other)
 
 
+def test_rare_secrets_are_learnt_among_many_other_codes(spark):
+    # The codes below are made up for the test.
+    rng = random.Random(2)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    docs = table(spark, [(i, f'{"token =" if i < 5 else "commit"} "{code()}"') for i in range(1000)])
+    described = secrets.describe(secrets.candidates(docs), secrets.dictionary(docs))
+    judged = secrets.judge(described, secrets.label_by_rules(described), most_labelled=20)
+    assert {r["doc_id"] for r in judged.where("probability >= 0.5").collect()} == set(range(5))
+
+
 def test_quality_scores_hold_on_unseen_documents(spark):
     docs = table(spark, [(i, prose(i, 60) + (" trash worthless" if i % 3 == 0 else " fine sound")) for i in range(300)] + [(900, None)])
     labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(200)], "doc_id bigint, label int")
