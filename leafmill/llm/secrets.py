@@ -22,6 +22,11 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Words that name what follows as a credential, and words that name other codes.
 SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 OTHER_WORDS = r"(?i)(commit|revision|checksum|sha\d*|md5|digest|hash|uuid|etag|version)"
+#: What stands between a credential's name and its value.
+ASSIGNS = r"""[\w.-]{0,20}["']?\s{0,3}[:=]{1,2}>?\s{0,3}["']?"""
+#: Parts between slashes that look like words or numbers, as those of a path do; random codes change case and kind too often.
+_PART = r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[A-Za-z]?[0-9]++)++|[A-Za-z])"
+PATH = rf"^[/_-]*{_PART}(?:[/_-]++{_PART})*+[/_-]*$"
 FEATURES = ["length", "transitions", "digits", "dictionary", "path", "assigned", "secret_word", "other_word"]
 REDACTED = "<SECRET>"
 
@@ -57,13 +62,14 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
     share = lambda n: (n / F.length(c)).cast("double")
     flag = lambda test: test.cast("double")
     changes = F.regexp_count(c, F.lit(r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[+/_-])(?=[A-Za-z0-9])"))
+    slashes = F.regexp_count(c, F.lit("/")) > 1
     return found.join(known, "candidate", "left").select(
         *found.columns,
         F.length(c).cast("double").alias("length"),
         share(changes).alias("transitions"),
         share(F.regexp_count(c, F.lit("[0-9]"))).alias("digits"),
         share(F.coalesce("known", F.lit(0))).alias("dictionary"),
-        flag((F.regexp_count(c, F.lit("/")) > 1) | F.col("before").rlike(r"(://|www\.)\S*$") | F.col("after").rlike(r"^\.[a-z]{2,4}\b")).alias("path"),
+        flag((slashes & (c.rlike(PATH) | F.col("before").rlike(r"[.~\\]$"))) | F.col("before").rlike(r"(://|www\.)\S*$") | F.col("after").rlike(r"^\.[a-z]{2,4}\b")).alias("path"),
         flag(F.col("before").rlike(r"""[:=]\s*["']?$""")).alias("assigned"),
         flag(F.concat_ws(" ", "before", "after").rlike(SECRET_WORDS)).alias("secret_word"),
         flag(F.col("before").rlike(OTHER_WORDS)).alias("other_word"),
@@ -73,11 +79,13 @@ def describe(found: DataFrame, words: DataFrame) -> DataFrame:
 def label_by_rules(described: DataFrame) -> DataFrame:
     """Label the clear cases, for corpora without reviewed findings.
 
-    A mixed code assigned to a credential's name is a secret (1). A code
-    without digits, a path, or one named as something else is none (0).
-    Others get no label and are left out.
+    A mixed code assigned to a credential's name is a secret (1), even if it
+    looks like a path. A code without digits, a path, or one named as something
+    else is none (0). Others get no label and are left out.
     """
-    secret = (F.col("assigned") == 1) & F.col("before").rlike(SECRET_WORDS) & (F.col("digits") > 0.1) & (F.col("path") == 0)
+    named = F.col("before").rlike(SECRET_WORDS + ASSIGNS + "$")
+    beside = (F.col("assigned") == 1) & F.col("before").rlike(SECRET_WORDS) & (F.col("path") == 0)
+    secret = (named | beside) & (F.col("digits") > 0.1)
     other = (F.col("digits") == 0) | (F.col("path") == 1) | (F.col("other_word") == 1)
     return described.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).where("label is not null")
 

@@ -230,6 +230,16 @@ def test_rare_secrets_are_learnt_among_many_other_codes(spark):
     assert {r["doc_id"] for r in judged.where("probability >= 0.5").collect()} == set(range(5))
 
 
+def test_keys_with_slashes_are_no_paths(spark):
+    # The keys below are made up for the test.
+    rng = random.Random(3)
+    part = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n - 4)) + "7xQ2"
+    keys = [(i, f'{prose(i, 20)} secret = "{part(12)}/{part(14)}/{part(12)}" {prose(i, 5)}') for i in range(20)]
+    paths = [(100 + i, f"{prose(i, 20)} see /usr/share/{prose(i, 1)}/version2/python-tools/x86_64 {prose(i, 5)}") for i in range(20)]
+    cleaned = {r["doc_id"]: r["text"] for r in secrets.redact(table(spark, keys + paths)).collect()}
+    assert all(secrets.REDACTED in cleaned[i] for i in range(20)) and all(cleaned[i] == t for i, t in paths)
+
+
 def test_quality_scores_hold_on_unseen_documents(spark):
     docs = table(spark, [(i, prose(i, 60) + (" trash worthless" if i % 3 == 0 else " fine sound")) for i in range(300)] + [(900, None)])
     labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(200)], "doc_id bigint, label int")
