@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Candidates are long runs of the characters that keys and tokens are made of.
+Candidates are long runs of the characters that keys and tokens are made of,
+and shorter values that are assigned to a credential's name.
 Each is described by its length, its changes between kinds of characters, how
 much of it consists of words of the corpus, whether it looks like a path, and
 the words beside it. A forest trained from labelled findings decides.
@@ -18,12 +19,16 @@ from pyspark.sql import functions as F
 
 from leafmill.session import cut_lineage
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+#: An equals sign before a value assigns it and is no part of the code.
+CANDIDATE = r"""[A-Za-z0-9+/_-]{20,}(?:={1,2}(?!["']?[\w+/-]|=))?"""
 #: Words that name what follows as a credential, and words that name other codes.
 SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 OTHER_WORDS = r"(?i)(commit|revision|checksum|sha\d*|md5|digest|hash|uuid|etag|version)"
 #: What stands between a credential's name and its value.
 ASSIGNS = r"""[\w.-]{0,20}["']?\s{0,3}[:=]{1,2}>?\s{0,3}["']?"""
+#: A value assigned to a credential's name. Numbers are counts or limits, unless they are named as a password.
+VALUE = r"""[^\s"'`,;<>(){}\[\]]{6,}"""
+ASSIGNED = rf"{SECRET_WORDS}{ASSIGNS}(?:(?<=(?:passw(?:or)?d|pwd)[^\w]{{1,10}})|(?![0-9.]+(?![^\s\"'`,;<>(){{}}\[\]]))){VALUE}"
 #: Parts between slashes that look like words or numbers, as those of a path do; random codes change case and kind too often.
 _PART = r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[A-Za-z]?[0-9]++)++|[A-Za-z])"
 PATH = rf"^[/_-]*{_PART}(?:[/_-]++{_PART})*+[/_-]*$"
@@ -31,19 +36,28 @@ FEATURES = ["length", "transitions", "digits", "dictionary", "path", "assigned",
 REDACTED = "<SECRET>"
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, start`` (character, from 0), ``candidate`` and the text ``before`` and ``after`` it."""
-    found = docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("hits"), F.split("text", CANDIDATE, -1).alias("between")
+def _hits(docs: DataFrame, pattern: str) -> DataFrame:
+    """``doc_id, text`` with each match of ``pattern``, ``hit``, and its ``start``."""
+    found = docs.select("doc_id", "text").where(F.col("text").rlike(pattern)).select(
+        "doc_id", "text", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("hits"), F.split("text", pattern, -1).alias("between")
     )
-    hit = found.select("doc_id", "hits", "between", F.posexplode("hits").alias("n", "candidate"))
+    each = found.select("doc_id", "text", "hits", "between", F.posexplode("hits").alias("n", "hit"))
     length = lambda parts, n: F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda s, x: s + F.length(x))
-    return hit.select(
+    return each.select("doc_id", "text", "hit", (length("between", F.col("n") + 1) + length("hits", F.col("n"))).alias("start"))
+
+
+def candidates(docs: DataFrame) -> DataFrame:
+    """``doc_id, start`` (character, from 0), ``candidate`` and the text ``before`` and ``after`` it."""
+    long = _hits(docs, CANDIDATE).withColumnRenamed("hit", "candidate")
+    value = F.regexp_replace("hit", f"^{SECRET_WORDS}{ASSIGNS}", "")
+    short = _hits(docs, ASSIGNED).withColumn("candidate", value).withColumn("start", F.col("start") + F.length("hit") - F.length("candidate"))
+    found = long.unionByName(short.where(~F.col("candidate").rlike(CANDIDATE)).drop("hit"))
+    return found.select(
         "doc_id",
-        (length("between", F.col("n") + 1) + length("hits", F.col("n"))).alias("start"),
+        "start",
         "candidate",
-        F.expr("right(between[n], 40)").alias("before"),
-        F.expr("left(between[n + 1], 40)").alias("after"),
+        F.expr("substring(text, greatest(start - 40, 0) + 1, least(start, 40))").alias("before"),
+        F.expr("substring(text, start + length(candidate) + 1, 40)").alias("after"),
     )
 
 

@@ -240,6 +240,19 @@ def test_keys_with_slashes_are_no_paths(spark):
     assert all(secrets.REDACTED in cleaned[i] for i in range(20)) and all(cleaned[i] == t for i, t in paths)
 
 
+def test_keys_behind_long_names_and_short_passwords_are_found(spark):
+    # The keys and passwords below are made up for the test.
+    rng = random.Random(4)
+    code = lambda n: "".join(rng.choices("0123456789abcdefXYZ", k=n - 2)) + "a1"
+    rows = []
+    for i in range(20):
+        rows += [(3 * i, f"{prose(i, 9)} AWS_SECRET_ACCESS_KEY=", code(40) + "=="), (3 * i + 1, f"{prose(i, 9)} password='", code(9)), (3 * i + 2, f"{prose(i, 9)} api_key: ", code(16))]
+    other = [(100, "max_tokens = 128000 and commit " + code(40)), (101, "password: please enter it")]
+    docs = table(spark, [(i, f"{before}{key}' {prose(i, 3)}") for i, before, key in rows] + other)
+    found = {(r["doc_id"], r["start"], r["candidate"]) for r in secrets.find_secrets(docs).where("is_secret").collect()}
+    assert found == {(i, len(before), key) for i, before, key in rows}
+
+
 def test_quality_scores_hold_on_unseen_documents(spark):
     docs = table(spark, [(i, prose(i, 60) + (" trash worthless" if i % 3 == 0 else " fine sound")) for i in range(300)] + [(900, None)])
     labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(200)], "doc_id bigint, label int")
