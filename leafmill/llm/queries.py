@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafmill.llm import packing, passages, quality_model, quality_rules, secrets, sharding, simhash, subwords, vector_search
+from leafmill.llm import (
+    licenses,
+    manifest,
+    packing,
+    passages,
+    quality_model,
+    quality_rules,
+    secrets,
+    sharding,
+    simhash,
+    subwords,
+    target_sampling,
+    vector_search,
+)
 from leafmill.sources.tables import load_table
 
 
@@ -79,3 +92,44 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
     labels = load_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
     return quality_model.score_documents(docs, labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("label")))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names: by fixed phrases alone, and by these and known notices."""
+    found = licenses.find_licenses(load_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    named = F.filter("matches", lambda m: m["phrase"])
+    joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform(named, lambda m: m["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return target_sampling.resample(docs, load_table(spark, data_dir, "benchmark", ["text"]), percent=25, least_words=20)
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf and proof, and what a copy leads to.
+
+    To show that the manifest notices changes, the copies of about a fifth of
+    the documents have their texts in lower case.
+    """
+    docs = load_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    copy = F.when(changed, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    values = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    rows = manifest.prove_rows(docs.select("doc_id", "source", values(F.col("text")).alias("leaf"), values(copy).alias("copy")), "source", "doc_id")
+    beside = F.array_join(F.transform("proof", lambda x: F.concat(x["before"], x["after"])), "")
+    folded = rows.withColumns({"proof_sha256": F.sha2(beside, 256), "folded_root": manifest.fold(F.col("copy"), F.col("proof"))})
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
