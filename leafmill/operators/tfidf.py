@@ -67,12 +67,12 @@ def vocabulary(tf: DataFrame, size: int = VOCAB_SIZE, min_df: int = 1) -> DataFr
     kept, and the terms at the cut-off are numbered in byte order with a
     distributed numbering; no step sorts the whole term table in one task.
     """
-    return _vocabulary(tf, size, min_df)[0]
+    return most_frequent(term_stats(tf, min_df), size)[0]
 
 
-def _vocabulary(tf: DataFrame, size: int, min_df: int) -> tuple[DataFrame, int]:
-    """The vocabulary and its number of terms."""
-    stats = term_stats(tf, min_df).persist()
+def most_frequent(stats: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The rows of the ``size`` most frequent terms of ``term, corpus_count, df``, and their number."""
+    stats = stats.persist()
     n_terms = stats.count()
     if n_terms <= size:
         return stats, n_terms
@@ -121,7 +121,12 @@ class TfidfModel:
 
 def fit_tfidf(tf: DataFrame, n_docs: int, size: int = VOCAB_SIZE, min_df: int = 1) -> TfidfModel:
     """Fit vocabulary and IDF on a term-count table of ``n_docs`` documents."""
-    vocab, n_terms = _vocabulary(tf, size, min_df)
+    return model_of(term_stats(tf, min_df), n_docs, size)
+
+
+def model_of(stats: DataFrame, n_docs: int, size: int = VOCAB_SIZE) -> TfidfModel:
+    """The model of ``n_docs`` documents whose terms have the counts ``term, corpus_count, df``."""
+    vocab, n_terms = most_frequent(stats, size)
     idf = inverse_document_frequency(vocab, n_docs)
     return TfidfModel(idf=idf, n_docs=n_docs, n_terms=n_terms, capped=n_terms >= size)
 

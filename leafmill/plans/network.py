@@ -11,7 +11,7 @@ from leafmill.functions.header import (
     RELEASE_DATE_TEXT_SQL,
     strict_date_sql,
 )
-from leafmill.operators import graph, network as nw
+from leafmill.operators import graph, influence, network as nw
 from leafmill.plans._common import books, report
 from leafmill.session import cut_lineage, run_dir
 
@@ -108,6 +108,11 @@ def author_network_by_decade(spark: SparkSession, data_dir: str, output: str | N
     return degrees.withColumn("out_degree", F.col("in_degree"))
 
 
+def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors scored by the influence that later authors within five years pass on to them."""
+    return influence.influence_rank(_author_years(spark, data_dir))
+
+
 def books_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books, dated books and first and last release year per extracted author."""
     return nw.books_per_author(books(spark, data_dir, ["text"]))

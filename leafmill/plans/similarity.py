@@ -19,11 +19,11 @@ from leafmill.functions.header import (
 )
 from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
 from leafmill.functions.text import clean_text, split_clean_text
-from leafmill.operators import allpairs, lsh, similarity as sim, tfidf
+from leafmill.operators import allpairs, attribution, lsh, similarity as sim, tfidf
 from leafmill.operators.ranking import top_k_per_group
 from leafmill.operators.wordcount import adjacent_pairs, pair_lift
 from leafmill.plans._common import books, report, text_lines
-from leafmill.session import run_dir
+from leafmill.session import cut_lineage, run_dir
 from leafmill.sources.tables import load_table
 
 TARGET = "10.txt"
@@ -264,6 +264,31 @@ def similar_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
                          F.col("other_path").alias("other_author"), "cosine_sim")
 
 
+def suggest_missing_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book without a named author, the author whose books' terms are most like its own.
+
+    Authors are compared by the sum of their books' TF-IDF weights. A book like
+    nobody's has no suggestion. Exact copies of a text are compared once.
+    """
+    named = cut_lineage(
+        books(spark, data_dir).select(
+            "file_path",
+            F.coalesce(extract_author("text"), F.lit("")).alias("author"),
+            F.sha2("text", 256).alias("text_sha256"),
+        )
+    )
+    known = ~F.lower("author").isin("", "anonymous", "various")
+    weights = fit_books(spark, data_dir).weights.select("file_path", "term", "weight")
+    authors = weights.join(named.where(known), "file_path").groupBy(F.col("author").alias("owner"), "term").agg(F.sum("weight").alias("weight"))
+    unnamed = named.where(~known)
+    copies = unnamed.groupBy("text_sha256").agg(F.min("file_path").alias("doc"))
+    texts = weights.join(copies.select(F.col("doc").alias("file_path")), "file_path").withColumnRenamed("file_path", "doc")
+    best = attribution.best_owners(attribution.unit_vectors(texts, "doc"), attribution.unit_vectors(authors, "owner"))
+    return unnamed.join(copies, "text_sha256").join(best, "doc", "left").select(
+        "file_path", F.col("owner").alias("suggested_author"), F.coalesce("score", F.lit(0.0)).alias("cosine_sim")
+    )
+
+
 def approx_similar_books(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of differently named books whose cosine is at least ``threshold``.
 
@@ -459,3 +484,18 @@ SELECT a AS author, rank, b AS other_author, cosine_sim FROM (
   FROM scores WHERE cosine_sim > 0)
 WHERE rank <= 5
 """
+SUGGEST_MISSING_AUTHORS_SQL = _MODEL_CTE.replace("WITH ", "WITH auth AS (SELECT file_path, " + AUTHOR_SQL + " AS author FROM book_files),\n", 1) + """,
+missing AS (SELECT file_path FROM auth WHERE author IS NULL OR lower(author) IN ('', 'anonymous', 'various')),
+av AS (SELECT a.author, w.term, sum(w.weight) AS weight FROM w JOIN auth a ON w.file_path = a.file_path
+       WHERE lower(a.author) NOT IN ('', 'anonymous', 'various') GROUP BY a.author, w.term),
+asq AS (SELECT author, sum(weight * weight) AS sq FROM av GROUP BY author),
+bsq AS (SELECT file_path, sum(weight * weight) AS sq FROM w SEMI JOIN missing USING (file_path) GROUP BY file_path),
+dots AS (SELECT w.file_path, av.author, sum(w.weight * av.weight) AS dot
+         FROM w SEMI JOIN missing USING (file_path) JOIN av ON w.term = av.term GROUP BY ALL),
+scores AS (SELECT d.file_path, d.author, least(d.dot / (sqrt(b.sq) * sqrt(a.sq)), 1.0) AS cosine_sim
+           FROM dots d JOIN asq a USING (author) JOIN bsq b USING (file_path) WHERE a.sq > 0 AND b.sq > 0),
+best AS (SELECT * FROM scores WHERE round(cosine_sim, 6) > 0
+         QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY round(cosine_sim, 6) DESC, author) = 1)
+SELECT m.file_path, b.author AS suggested_author, coalesce(b.cosine_sim, 0.0) AS cosine_sim
+FROM missing m LEFT JOIN best b USING (file_path)
+"""

@@ -85,7 +85,8 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 SNAPSHOT_EVERY = 16
 
 
-def current_rows(spark: SparkSession, table: str, schema: str, reduce, snapshot_every: int | None = None) -> DataFrame:
+def current_rows(spark: SparkSession, table: str, schema: str, reduce, snapshot_every: int | None = None,
+                 before: int | None = None) -> DataFrame:
     """The current state of a batch log: ``reduce`` over a snapshot and the batches after it.
 
     ``table`` holds ``batch_id=<n>`` folders; ``reduce(rows)`` turns log rows
@@ -94,6 +95,9 @@ def current_rows(spark: SparkSession, table: str, schema: str, reduce, snapshot_
     ``snapshot_every`` batches follow the newest snapshot, the current rows
     are written as a new snapshot (``<table>_snapshots/<last batch>``) and
     listed in a manifest; earlier batches are then never read again.
+
+    With ``before``, only batches up to that number count: a batch that is
+    processed again after a failure does not see what it wrote the first time.
     """
     if snapshot_every is None:
         snapshot_every = SNAPSHOT_EVERY
@@ -101,6 +105,8 @@ def current_rows(spark: SparkSession, table: str, schema: str, reduce, snapshot_
     manifest = read_table_or_none(spark, manifest_path)
     last = None if manifest is None else manifest.agg(F.max("upto")).first()[0]
     log = read_batches(spark, table, schema)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     if last is not None:
         log = log.where(F.col("batch_id") > last).unionByName(
             spark.read.parquet(f"{table}_snapshots/{last}"))

@@ -77,6 +77,8 @@ CASES = [
     (wordcount.count_changes_between_runs, wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL),
     (similarity.similar_authors, similarity.SIMILAR_AUTHORS_SQL),
     (similarity.adjacent_word_pairs, similarity.ADJACENT_WORD_PAIRS_SQL),
+    (similarity.suggest_missing_authors, similarity.SUGGEST_MISSING_AUTHORS_SQL),
+    (incremental.incremental_book_features, incremental.INCREMENTAL_BOOK_FEATURES_SQL),
     (network.author_network_by_decade, network.AUTHOR_NETWORK_BY_DECADE_SQL),
 ]
 
