@@ -5,9 +5,9 @@
    seed, wherever the run stands.
 2. Every seed that occurs elsewhere is matched with its first occurrence in
    the corpus. A passage held by many documents so gives one match for each
-   occurrence, never one for each pair. Where seeds repeat, whole runs of
-   ``min_words`` words are matched with their own first occurrence as well, as
-   the seeds' may be in a document that holds only a fragment.
+   occurrence, never one for each pair. As that first document may hold only a
+   fragment, sequences of repeated seeds are matched with their own first
+   occurrence as well. Words changed between two seeds do not break a sequence.
 3. Within a document, matches with the same other document are chained: both
    positions must ascend, and gaps cost. A Fenwick tree of best scores finds
    each match's best predecessor.
@@ -44,8 +44,14 @@ ASKED_PARTS = 512
 #: Words beside a chain that alignment may reach. A shared run goes on for less than
 #: K + WINDOW words after its last seed, unless its words repeat themselves.
 MARGIN = 100
+#: Repeated seeds in a row that are looked up as one: with about nine words from one to the
+#: next, fragments of fewer than 50 words hold no sequence of all lengths up to here.
+SEQUENCE = 6
 #: Characters of text that are searched for seeds at once.
 SEED_CHUNK = 200_000
+#: Documents and chains that a task works on at once, and bytes of excerpts.
+DOCS_AT_ONCE = 500
+EXCERPT_BYTES = 4_000_000
 
 
 #: Which bytes are ASCII white space.
@@ -166,46 +172,35 @@ def seed_table(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, seed bigint, position int")
 
 
-def runs_near(text: str, places: np.ndarray, n_words: int, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the runs of ``n_words`` words that may stand elsewhere too.
+def sequences(places: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the sequences of 2 to SEQUENCE seeds in a row.
 
-    ``places`` are the ascending positions of the text's repeated seeds. A run
-    that is repeated has one in each of its windows.
+    Takes the ascending positions of a text's repeated seeds, and these. Equal
+    seeds in a row come from words that repeat themselves: there the distance counts too.
     """
-    one = _mix(_word_hashes(text.encode().lower())[0])
-    cuts = np.flatnonzero(np.diff(places) > window) + 1
-    first, last = places[np.append(0, cuts)], places[np.append(cuts, len(places)) - 1]
-    starts = np.maximum(first - window + 1, 0)
-    ends = np.minimum(last + window + k - 1, len(one)) - n_words + 1
-    at = np.unique(np.concatenate([np.arange(i, j) for i, j in zip(starts, ends)]))
-    size = 1 << max(16, len(one).bit_length())
-    total = np.zeros(len(one) + 1, np.uint64)
-    np.cumsum(one * _powers(_BASE, size)[: len(one)], out=total[1:])
-    runs = _mix((total[at + n_words] - total[at]) * _powers(_INVERSE, size)[at])
-    # Equal runs that overlap are words that repeat themselves.
-    order = np.lexsort((at, runs))
-    at, runs = at[order], runs[order]
-    kept = _spaced(at, np.append(True, runs[1:] != runs[:-1])[: len(at)], n_words)
-    return runs[kept].view(np.int64), at[kept].astype(np.int32)
-
-
-def run_table(docs: DataFrame, repeated: DataFrame, n_words: int) -> DataFrame:
-    """``seed, doc_id, position`` of all runs of ``n_words`` words around ``repeated`` seeds."""
-    places = repeated.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("position")).alias("places"))
-    # Fewer seeds than that leave a window of the run without one.
-    places = places.where(F.size("places") * WINDOW + WINDOW > n_words - K)
+    mixed, hashes, at = seeds.view(np.uint64), [], []
+    apart = np.where(seeds[1:] == seeds[:-1], np.diff(places), 0).astype(np.uint64)
+    for n in range(1, min(SEQUENCE, len(seeds))):
+        mixed = _mix(mixed[:-1] * np.uint64(_BASE) + seeds[n:].view(np.uint64) + apart[n - 1 :])
+        hashes.append(mixed.view(np.int64))
+        at.append(places[: len(mixed)])
+    return (np.concatenate(hashes), np.concatenate(at)) if at else (seeds[:0], places[:0])
+
+
+def sequence_table(repeated: DataFrame) -> DataFrame:
+    """``seed, doc_id, position`` of the sequences of ``repeated`` seeds in all documents."""
+    by_doc = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("position", "seed"))).alias("seeds"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
-            for start, texts in _chunks([t or "" for t in batch.column(2).to_pylist()], SEED_CHUNK):
-                found = [runs_near(t, places[start + i].values.to_numpy(), n_words) for i, t in enumerate(texts)]
-                owner = np.repeat(ids[start : start + len(texts)], [len(at) for _, at in found])
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.slice(start, DOCS_AT_ONCE)
+                found = [sequences(*(f.to_numpy() for f in x.values.flatten())) for x in part.column(1)]
+                owner = np.repeat(part.column(0).to_numpy(), [len(at) for _, at in found])
                 columns = (owner, *map(np.concatenate, zip(*found)))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "seed", "position"])
 
-    joined = places.join(docs, F.col("of") == F.col("doc_id")).select("doc_id", "places", "text")
-    return joined.mapInArrow(find, "doc_id bigint, seed bigint, position int")
+    return by_doc.mapInArrow(find, "doc_id bigint, seed bigint, position int")
 
 
 def chain(matches: list[tuple[int, int]], k: int = K, gap_cost: float = GAP_COST) -> list[list[tuple[int, int]]]:
@@ -356,21 +351,19 @@ def aligned_passages(
 
 
 def _with_first(table: DataFrame) -> DataFrame:
-    """``doc_id, position`` of all seeds that several documents hold, and the ``first`` place of each."""
+    """All seeds that several documents hold, with the ``first`` place of each."""
+    # Both sides of the join read one shuffle of the table.
+    table = table.repartition("seed")
     first = table.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.max("doc_id").alias("last_id")).where("first.doc_id < last_id")
-    return table.join(first.select("seed", "first"), "seed").select("doc_id", "position", "first")
+    return table.join(first.select("seed", "first"), "seed").select("doc_id", "seed", "position", "first")
 
 
-def _chains(docs: DataFrame, min_words: int) -> DataFrame:
+def _chains(docs: DataFrame) -> DataFrame:
     """Chains of matches: ``doc_id, source_id`` and the seeds' places on both sides."""
     repeated = cut_lineage(_with_first(seed_table(docs)))
-    match = ["doc_id", F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there")]
-    runs = _with_first(run_table(docs, repeated, min_words)).where("doc_id <> first.doc_id").select(*match)
-    # Runs overlap: one in each window is enough to follow them.
-    shift, window = (F.col("there") - F.col("position")).alias("shift"), F.floor(F.col("position") / WINDOW).alias("window")
-    runs = runs.groupBy("doc_id", "source", shift, window).agg(F.min("position").alias("position"))
-    matches = repeated.where("doc_id <> first.doc_id").select(*match).unionByName(runs.select("doc_id", "source", "position", (F.col("position") + F.col("shift")).alias("there")))
-    # A document has two matches for each of its seeds at most.
+    matches = repeated.unionByName(_with_first(sequence_table(repeated))).where("doc_id <> first.doc_id")
+    matches = matches.select("doc_id", F.col("first.doc_id").alias("source"), "position", F.col("first.position").alias("there"))
+    # A document has SEQUENCE matches for each of its seeds at most.
     by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source", "position", "there")).alias("matches"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -405,18 +398,21 @@ def _excerpts(docs: DataFrame, chains: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, excerpts = [], []
-            for asked, text in zip(batch.column(0), batch.column(1)):
+            starts, excerpts, size, done = [], [], 0, 0
+            for n, (asked, text) in enumerate(zip(batch.column(0), batch.column(1)), 1):
                 words = (text.as_py() or "").encode().lower().split()
                 for places in asked.values.field("places"):
                     first = max(0, places.values[0].as_py() - MARGIN)
                     starts.append(first)
                     excerpts.append(b" ".join(words[first : places.values[-1].as_py() + K + MARGIN]))
-            of = batch.column(0).flatten()
-            yield pa.RecordBatch.from_arrays(
-                [*(of.field(n) for n in ("chain", "side", "places")), pa.array(starts, pa.int32()), pa.array(excerpts, pa.binary())],
-                ["chain", "side", "places", "start", "words"],
-            )
+                    size += len(excerpts[-1])
+                if size >= EXCERPT_BYTES or n == len(batch):
+                    of = batch.column(0).slice(done, n - done).flatten()
+                    yield pa.RecordBatch.from_arrays(
+                        [*(of.field(c) for c in ("chain", "side", "places")), pa.array(starts, pa.int32()), pa.array(excerpts, pa.binary())],
+                        ["chain", "side", "places", "start", "words"],
+                    )
+                    starts, excerpts, size, done = [], [], 0, n
 
     schema = "chain struct<doc_id: bigint, source_id: bigint, at: int, from: int>, side int, places array<int>, start int, words binary"
     pick = lambda n: F.first(F.when(F.col("side") == n, F.struct("places", "start", "words")), ignorenulls=True)
@@ -438,10 +434,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     empty and short texts have no passages; no rows give none.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id is not null")
-    chains = cut_lineage(_chains(docs, min_words))
+    chains = cut_lineage(_chains(docs))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, DOCS_AT_ONCE) for b in batches for i in range(0, len(b), DOCS_AT_ONCE)):
             rows = []
             for row in batch.to_pylist():
                 chain_of, here, there = row["chain"], row["here"], row["there"]
