@@ -11,7 +11,7 @@ from leafmill.functions.text import raw_tokens
 from leafmill.operators import countfiles, wordcount
 from leafmill.plans._common import books, report, text_lines
 from leafmill.session import run_dir
-from leafmill.sources.files import read_documents
+from leafmill.sources.files import marked_words, read_lines
 from leafmill.sources.ingest import ingest_text_lines as _ingest_text_lines
 from leafmill.sources.sinks import read_counts, write_counts
 from leafmill.sources.tables import load_table
@@ -61,13 +61,14 @@ def letters_word_count_job(spark: SparkSession, data_dir: str, output: str | Non
                            job="letters_word_count")
 
 
-def letters_word_count_one_file_job(spark: SparkSession, data_dir: str, path: str = DEFAULT_ONE_FILE) -> DataFrame:
+def letters_word_count_one_file_job(spark: SparkSession, data_dir: str, path: str = DEFAULT_ONE_FILE,
+                                    output: str | None = None) -> DataFrame:
     """The letters-only, case-kept count over the lines of one file.
 
     The path filter is pushed into the parquet scan.
     """
     lines = load_table(spark, data_dir, "text_lines", ["file_path", "line"]).where(F.col("file_path") == path)
-    return count_and_write(spark, lines.select("line"), run_dir(spark, "letters_word_count_one_file"),
+    return count_and_write(spark, lines.select("line"), output or run_dir(spark, "letters_word_count_one_file"),
                            letters_only=True, job="letters_word_count_one_file")
 
 
@@ -105,8 +106,14 @@ def book_files_word_count(spark: SparkSession, data_dir: str, output: str | None
 
 
 def text_folder_word_count(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Raw token counts over a folder of plain-text files, written to ``output``, which must not exist."""
-    return count_and_write(spark, read_documents(spark, folder), output, text="text", job="text_folder_word_count")
+    """Raw token counts over a folder of plain-text files, written to ``output``, which must not exist.
+
+    Files are read by lines, so that Spark splits a large one over many tasks.
+    """
+    counts = wordcount.word_count(read_lines(spark, folder)).unionByName(marked_words(spark, folder))
+    write_counts(wordcount.merge_counts(counts).where("count > 0"), output)
+    report("text_folder_word_count", output=output)
+    return read_counts(spark, output)
 
 
 def book_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:

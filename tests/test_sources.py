@@ -1,6 +1,8 @@
 """Readers, the tab-separated sink and idempotent ingest."""
 
 import os
+import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -65,6 +67,25 @@ def test_lines_of_a_file_that_grew_are_numbered_on(spark, scratch):
     assert sorted((r.offset, r.line_no) for r in grown.collect()) == [(0, 1), (5, 2), (9, 3)]
 
 
+def test_lines_that_arrive_late_are_numbered_in_place(spark, scratch):
+    lines = lambda rows: spark.createDataFrame(rows, "file_path string, offset long, line string")
+    for rows in ([("/t/a", 5, "b"), ("/t/b", 0, "z")], [("/t/a", 9, "c")], [("/t/c", 3, "y"), ("/t/a", 0, "a"), ("/t/a", 5, "b")], [("/t/d", 1, "x")], [("/t/d", 1, "x")]):
+        table = ingest_text_lines(spark, lines(rows), f"{scratch}/lines")
+    got = sorted((r.file_path, r.line_no, r.offset, r.line) for r in table.collect())
+    assert got == [("/t/a", 1, 0, "a"), ("/t/a", 2, 5, "b"), ("/t/a", 3, 9, "c"), ("/t/b", 1, 0, "z"), ("/t/c", 1, 3, "y"), ("/t/d", 1, 1, "x")]
+
+
+def test_byte_order_marks_stay_in_the_words_of_a_folder(spark, scratch):
+    mark = "\ufeff"
+    texts = [f"{mark}one two\r\none", f"{mark}one\n", f"{mark} one", "one\n\n", f"{mark}", f"{mark}\n{mark}x", "", f"x {mark}one\r"]
+    os.makedirs(f"{scratch}/in")
+    for i, text in enumerate(texts):
+        with open(f"{scratch}/in/{i}.txt", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    got = text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/counts")
+    assert {r["word"]: r["count"] for r in got.collect()} == Counter(word for text in texts for word in re.findall(r"[^ \t\n\r\f]+", text))
+
+
 def test_ingest_books_is_idempotent_and_quarantines_empty_files(spark, scratch):
     rows = [("/c/1.txt", 5, "Hello"), ("/c/2.txt", 0, ""), ("/c/3.txt", 4, "﻿ \t\n"), ("/c/4.txt", 3, "﻿x")]
     files = spark.createDataFrame(rows, "file_path string, file_size long, text string").withColumn(

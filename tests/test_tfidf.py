@@ -243,3 +243,18 @@ def test_lsh_recall_holds_for_short_vectors():
         sb = lsh.signature_bits(h, b, 768).reshape(64, 12)
         found += bool((sa == sb).all(axis=1).any())
     assert found >= 0.95 * total
+
+
+def test_scores_that_round_to_zero(spark):
+    # Invented weights: "far" is almost at a right angle to "one", "none" shares no term.
+    vectors = {"one": {"a": 1.0, "b": 1e-8}, "far": {"b": 1.0}, "none": {"c": 1.0}}
+    weights = spark.createDataFrame([(k, t, w) for k, v in vectors.items() for t, w in v.items()], "file_path string, term string, weight double")
+    books = spark.createDataFrame([(k, k) for k in vectors], "file_path string, file_name string")
+    # Every score above 0 is ranked, whatever it rounds to.
+    ranked = allpairs.all_pairs_top_k(weights, books, 5).where("source_path = 'one'").collect()
+    assert [(r["other_path"], r["cosine_sim"]) for r in ranked] == [("far", 0.0)]
+    # Requests take zero scores too, so that ties go to the smaller path.
+    targets = spark.createDataFrame([("none", "none"), ("one", "one")], "target_file string, target_path string")
+    scored = sim.similarity_for_targets(weights, books, targets, targets.select("target_file", F.lit(1).alias("k")))
+    first = sim.rank_requests(scored, spark.createDataFrame([(1, "one", 1)], "request_id long, target_file string, k int"), 1).first()
+    assert first["other_path"] == "far" and first["cosine_sim"] == 0.0
