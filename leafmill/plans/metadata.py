@@ -13,7 +13,7 @@ from leafmill.functions.header import (
     TITLE_SQL,
     strict_date_sql,
 )
-from leafmill.operators import metadata as md
+from leafmill.operators import headers, metadata as md
 from leafmill.plans._common import BOOK_COLUMNS, books, report
 from leafmill.session import run_dir
 from leafmill.sources.files import read_documents
@@ -56,6 +56,11 @@ def _write_and_report(meta: DataFrame, output: str, job: str) -> DataFrame:
     return meta
 
 
+def book_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each book's header, with values that run over several lines."""
+    return headers.book_header_fields(books(spark, data_dir))
+
+
 def books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per extracted release year, the missing year ('') included."""
     return md.books_per_year(_meta(spark, data_dir))

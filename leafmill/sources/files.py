@@ -11,7 +11,7 @@ from leafmill.functions.text import file_name_of
 RAW_TOKEN_AT_START = r"^[^ \t\n\r\f]+"
 
 
-def _plain_path(path: str) -> Column:
+def plain_path(path: str) -> Column:
     """A percent-encoded path as it is written on disk; a plus sign is one."""
     plain = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
     # Spark writes local paths with one slash in some places and with three in others.
@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
     LF, CR and CRLF end a line and are not part of it; blank lines are rows.
     A byte order mark at the start of a file is not part of its first line.
     """
-    return spark.read.text(paths).select(_plain_path("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return spark.read.text(paths).select(plain_path("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def marked_words(spark: SparkSession, paths) -> DataFrame:
@@ -56,13 +56,13 @@ def read_documents(spark: SparkSession, paths) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(paths)
     read = files.select(
-        _plain_path("_metadata.file_path").alias("file_path"),
+        plain_path("_metadata.file_path").alias("file_path"),
         F.col("length").alias("file_size"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("text"),
     )
     # Spark lists empty files but gives no rows for them.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string").select(_plain_path("path").alias("file_path"))
+    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string").select(plain_path("path").alias("file_path"))
     empty = listed.join(read.select("file_path"), "file_path", "left_anti")
     whole = read.unionByName(empty.withColumns({"file_size": F.lit(0).cast("bigint"), "text": F.lit("")}), allowMissingColumns=True)
     return with_file_name(whole).select("file_path", "file_name", "file_size", "modified_at", "text")
