@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from leafmill.session import cut_lineage, run_dir
 VIEWS = ("text", "page")
 #: A view passes on labels that it gives at least this probability.
 CONFIDENT = 0.95
-#: Words held by fewer documents say nothing about others.
-LEAST_HOLDERS = 8
+#: Words are hashed into so many features, however many there are.
+TEXT_FEATURES = 1 << 18
 
 
 def _viewed(docs: DataFrame, *kept: str) -> DataFrame:
@@ -43,7 +43,10 @@ def _log_odds(probability: str) -> Column:
 
 
 def _fit(view: str, rows: DataFrame) -> LogisticRegressionModel:
-    model = LogisticRegression(featuresCol=f"{view}_features", labelCol="label", family="binomial", maxIter=25, regParam=0.01).fit(rows)
+    # Scaled up to equal variance, the many words that occur once would drown the others.
+    few = view == "page"
+    learn = LogisticRegression(featuresCol=f"{view}_features", labelCol="label", family="binomial", maxIter=25, regParam=0.01 if few else 0.001, standardization=few)
+    model = learn.fit(rows)
     return model.setProbabilityCol(f"{view}_probability").setRawPredictionCol("").setPredictionCol("")
 
 
@@ -71,12 +74,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, rounds: int = 3, most_la
         same = F.lit(least).cast("double")
         return docs.select("doc_id", same.alias("text_score"), same.alias("page_score"), same.alias("score"), F.coalesce(same >= 0.5, F.lit(True)).alias("good"))
     viewed = _viewed(docs, "doc_id")
-    # The text view sees which words occur, as far as several documents hold them. All such words count.
-    count = CountVectorizer(inputCol="words", outputCol="text_features", vocabSize=2**31 - 1, minDF=LEAST_HOLDERS, binary=True).fit(viewed)
+    # The text view sees which words occur.
+    hashed = HashingTF(inputCol="words", outputCol="text_features", numFeatures=TEXT_FEATURES, binary=True)
     # Stored as Parquet, where the features take a fraction of the room of a checkpoint.
     folder = run_dir(docs.sparkSession, "quality_features")
     status = labelled.select("doc_id", F.lit(True).alias("has_label")).join(known, "doc_id", "left")
-    count.transform(viewed).drop("words").join(status, "doc_id", "left").write.parquet(folder)
+    hashed.transform(viewed).drop("words").join(status, "doc_id", "left").write.parquet(folder)
     features = docs.sparkSession.read.parquet(folder)
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(4)) == 0
     training = features.where(F.col("label").isNotNull() & ~held_back)

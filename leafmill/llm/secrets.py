@@ -145,11 +145,14 @@ def redact(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     ``n_chars``, where it exists, follows the text.
     """
     found = find_secrets(docs, threshold=threshold).where("is_secret")
-    by_doc = found.groupBy(F.col("doc_id").alias("id_of_secrets")).agg(F.collect_set("candidate").alias("secrets_in_text"))
-    # Longest first, as one secret may be part of another.
-    ordered = F.array_sort("secrets_in_text", lambda a, b: F.length(b) - F.length(a))
+    by_doc = found.groupBy(F.col("doc_id").alias("id_of_secrets")).agg(F.collect_set(F.struct("start", "candidate")).alias("secrets_in_text"))
     changed = F.col("secrets_in_text").isNotNull()
-    text: Column = F.aggregate(ordered, F.col("text"), lambda t, s: F.replace(t, s, F.lit(REDACTED)))
+    # From the last to the first, so that the places of the others stay; rows may share an id but not the text.
+    last_first = F.reverse(F.array_sort("secrets_in_text"))
+    there = lambda t, s: F.substring(t, s["start"] + 1, F.length(s["candidate"])) == s["candidate"]
+    behind = lambda t, s: F.substring(t, s["start"] + F.length(s["candidate"]) + 1, F.length(t))
+    without = lambda t, s: F.concat(F.substring(t, F.lit(1), s["start"]), F.lit(REDACTED), behind(t, s))
+    text: Column = F.aggregate(last_first, F.col("text"), lambda t, s: F.when(there(t, s), without(t, s)).otherwise(t))
     joined = docs.join(by_doc, F.col("doc_id").eqNullSafe(F.col("id_of_secrets")), "left").withColumn("text", F.when(changed, text).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))

@@ -18,8 +18,8 @@ from leafmill.session import cut_lineage
 
 #: Components are approximated by their multiples of 2 to this power.
 CELL_BITS = 4
-#: Approximations and queries that one task compares at once.
-VECTOR_BLOCK, QUERY_BLOCK = 16_384, 2_048
+#: Approximations and queries that one task compares at once: a few tables of 16 MB.
+VECTOR_BLOCK, QUERY_BLOCK = 4_096, 512
 
 
 def to_integers(vector: str, scale: int = 1024) -> Column:

@@ -253,6 +253,14 @@ def test_keys_behind_long_names_and_short_passwords_are_found(spark):
     assert found == {(i, len(before), key) for i, before, key in rows}
 
 
+def test_only_the_secret_itself_is_replaced(spark):
+    # Made-up passwords, one of which is also part of a word.
+    docs = table(spark, [(i, f"{prose(i, 9)} monkey1s password = monkey1 and password = monkey2") for i in range(20)] + [(100, "see /usr/share/doc/python/version2"), (0, "another text under one id")])
+    cleaned = [(r["doc_id"], r["text"]) for r in secrets.redact(docs).collect()]
+    assert (0, "another text under one id") in cleaned and len(cleaned) == 22
+    assert sum(t.endswith(f"monkey1s password = {secrets.REDACTED} and password = {secrets.REDACTED}") for _, t in cleaned) == 20
+
+
 def test_quality_scores_hold_on_unseen_documents(spark):
     docs = table(spark, [(i, prose(i, 60) + (" trash worthless" if i % 3 == 0 else " fine sound")) for i in range(300)] + [(900, None)])
     labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(200)], "doc_id bigint, label int")
@@ -295,3 +303,43 @@ def test_calls_follow_what_they_use(spark):
 @pytest.mark.parametrize("arguments, errors", [({"q": "x"}, 0), ({}, 1), ({"q": 3}, 1), ({"q": "x", "z": 1}, 1), ([], 1)])
 def test_arguments_are_checked(arguments, errors):
     assert len(chat.argument_errors(arguments, {"properties": {"q": {"type": "string"}}, "required": ["q"]})) == errors
+
+
+@pytest.mark.parametrize(
+    "schema, value, errors",
+    [
+        ({"type": ["string", "null"]}, None, 0),
+        ({"type": "null"}, 3, 1),
+        ({"type": "integer"}, True, 1),
+        ({"properties": {"a": {"type": "integer"}}, "required": ["a"]}, {}, 1),
+        ({"properties": {"a": {"type": "integer"}}}, {"a": "x", "b": 1}, 2),
+        ({"type": "array", "items": {"enum": [1, 2]}}, [1, 3, 3], 2),
+        ({"type": "object"}, {"any": 1}, 0),
+        ({"type": "some other kind"}, 1, 0),
+    ],
+)
+def test_nested_arguments_are_checked(schema, value, errors):
+    assert len(chat.argument_errors({"q": value}, {"properties": {"q": schema}})) == errors
+
+
+def test_odd_arguments_give_errors_and_lines(spark):
+    # Made-up calls: half a surrogate pair, endless nesting, numbers that JSON lacks, an unknown reference.
+    arguments = ['{"q":"\\ud800"}', "[" * 100_000, '{"q":1e999}', '{"q":NaN}', None, '{"q":"$result:nowhere"}', '{"q":"fine"}']
+    calls = [{"id": str(i), "name": "look", "arguments": a} for i, a in enumerate(arguments)]
+    kinds = "conv_id bigint, turn bigint, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, result_of string"
+    rows = [(1, 0, "assistant", None, calls, None)] + [(1, 1, "tool", None, None, str(i)) for i in range(len(arguments))]
+    found = chat.format_conversations(spark.createDataFrame(rows, kinds), {"look": {"properties": {"q": {"type": "string"}}}}).collect()
+    errors = {json.loads(r["line"])["call"]["id"]: r["errors"] for r in found if '"call"' in r["line"]}
+    wrong = ["arguments are no JSON"]
+    assert errors == {"0": [], "1": wrong, "2": wrong, "3": wrong, "4": wrong, "5": ["refers to an unknown call"], "6": []}
+
+
+def test_long_chains_of_calls_need_no_rounds(spark, monkeypatch):
+    # A made-up conversation in which every call uses the one before; the last but one also waits for the last.
+    n, rounds = 200, []
+    monkeypatch.setattr(chat, "cut_lineage", lambda df: rounds.append(1) or df.checkpoint())
+    needs = {i: [i - 1] for i in range(1, n)} | {n - 2: [n - 3, n - 1], n - 1: [0]}
+    rows = [(1, str(i), i, 0, " ".join(f'"$result:{x}"' for x in needs.get(i, []))) for i in range(n)]
+    found = chat.order_calls(spark.createDataFrame(rows, "conv_id int, call_id string, turn int, n int, arguments string"))
+    place = {int(r["call_id"]): (r["after_turn"], r["level"], r["turn"]) for r in found.collect()}
+    assert all(place[x] < place[i] for i, xs in needs.items() for x in xs) and len(rounds) < 10
