@@ -34,8 +34,11 @@ FLOORS = np.array([0.5, 0.4, 0.6, 1.0])
 CUTOFF = 28.5
 #: The median squared distance of regular documents (chi-squared, 4 degrees).
 MEDIAN = 3.357
-#: Sources with fewer documents are pooled by language.
-LEAST_DOCUMENTS = 50
+#: A source's estimate is mixed with that of its language, which weighs as much as
+#: so many documents: large sources are judged by themselves, a first document by its language.
+PRIOR_DOCUMENTS = 50
+#: Estimates start from these shares of each part of the vector, and the tightest result is kept.
+STARTS = (0.25, 0.5, 0.75)
 #: A group's documents are dealt into so many parts for joins, as one source may hold most rows.
 PARTS = 32
 
@@ -110,7 +113,8 @@ def _refine(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """The centre and spread of the half of each group that lies nearest to the old centre.
 
     Documents are summed up by bands of distance, narrow enough that taking
-    whole bands hardly passes the half.
+    whole bands hardly passes the half. ``tightness`` is the logarithm of the
+    half's determinant.
     """
     p = len(FLOORS)
     products = [(i, j) for i in range(p) for j in range(i, p)]
@@ -118,7 +122,7 @@ def _refine(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     bands = (
         vectors.join(_for_parts(estimates), ["group", "part"])
         .withColumn("band", F.floor(32 * F.log1p(_distance("x", "centre", "inverse"))))
-        .groupBy("group", "band")
+        .groupBy("group", "start", "band")
         .agg(
             F.count("*").alias("n"),
             F.array(*[F.sum(x(i)) for i in range(p)]).alias("sums"),
@@ -134,36 +138,65 @@ def _refine(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
         spread = np.empty((p, p))
         for (i, j), total in zip(products, np.stack(rows["products"].iloc[: last + 1]).sum(axis=0)):
             spread[i, j] = spread[j, i] = total / n[last] - centre[i] * centre[j]
+        half = spread + np.diag(np.maximum(FLOORS**2 - spread.diagonal(), 0))
         # The nearest half looks too tight: widen it until the median is as expected.
         spread *= max(1.0, np.expm1((rows["band"].iloc[last] + 1) / 32) / MEDIAN)
         spread[np.diag_indices(p)] = np.maximum(spread.diagonal(), FLOORS**2)
-        return pd.DataFrame({"group": [rows["group"].iloc[0]], "centre": [centre], "inverse": [np.linalg.inv(spread).ravel()]})
+        found = {"n": n[-1], "tightness": np.linalg.slogdet(half)[1], "centre": [centre], "spread": [spread.ravel()], "inverse": [np.linalg.inv(spread).ravel()]}
+        return pd.DataFrame({"group": rows["group"].iloc[0], "start": rows["start"].iloc[0], **found})
 
-    return bands.groupBy("group").applyInPandas(estimate, "group string, centre array<double>, inverse array<double>")
+    kind = "group string, start int, n bigint, tightness double, centre array<double>, spread array<double>, inverse array<double>"
+    return bands.groupBy("group", "start").applyInPandas(estimate, kind)
+
+
+def _estimates(vectors: DataFrame, steps: int) -> DataFrame:
+    """``group, n, centre, spread``: of the estimates from all starts, the one with the least determinant."""
+    quantiles = [F.percentile_approx(F.col("x")[i], list(STARTS), 100_000) for i in range(len(FLOORS))]
+    estimates = vectors.groupBy("group").agg(F.arrays_zip(*[q.alias(f"x{i}") for i, q in enumerate(quantiles)]).alias("starts"))
+    estimates = estimates.select("group", F.posexplode("starts").alias("start", "at")).select(
+        "group",
+        "start",
+        F.array(*[F.col("at")[f"x{i}"] for i in range(len(FLOORS))]).alias("centre"),
+        F.array(*map(F.lit, np.diag(FLOORS**-2.0).ravel().tolist())).alias("inverse"),
+    )
+    for _ in range(steps):
+        estimates = cut_lineage(_refine(vectors, estimates))
+    best = F.min_by(F.struct("n", "centre", "spread"), F.struct("tightness", "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+
+
+def _mixed(own: DataFrame, shared: DataFrame) -> DataFrame:
+    """``group, centre, inverse`` of sources, each mixed with its language's estimate."""
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    shared = shared.select(F.col("group").alias("pool"), F.col("centre").alias("c"), F.col("spread").alias("s"))
+    mix = lambda a, b: F.zip_with(a, b, lambda x, y: weight * x + (1 - weight) * y)
+    p = len(FLOORS)
+    away = [F.col("centre")[i] - F.col("c")[i] for i in range(p)]
+    between = F.array(*[weight * (1 - weight) * away[i] * away[j] for i in range(p) for j in range(p)])
+    spread = F.zip_with(mix("spread", "s"), between, lambda x, y: x + y)
+
+    def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(inverse=[np.linalg.inv(matrix.reshape(p, p)).ravel() for matrix in rows["inverse"]])
+
+    mixed = own.join(shared, "pool").select("group", mix("centre", "c").alias("centre"), spread.alias("inverse"))
+    return mixed.mapInPandas(invert, "group string, centre array<double>, inverse array<double>")
 
 
 def fit_groups(described: DataFrame, name: str, steps: int = 5) -> tuple[DataFrame, Column]:
-    """Estimates by group, and the column that names a row's group.
+    """Estimates by language and source, and the column that names a row's group.
 
     Only documents that pass the base limits count. Null languages and
     sources are values like any other.
     """
     stats = F.col(name)
     key = F.to_json(F.struct("lang", "source"))
-    pool = F.to_json(F.struct("lang"))
+    pool = F.to_json(F.struct(F.lit(True).alias("all_sources"), "lang"))
     vectors = cut_lineage(described.where(~base_failed(stats)).select(key.alias("group"), pool.alias("pool"), _vector(stats).alias("x")))
-    vectors = vectors.withColumn("part", F.pmod(F.hash("x"), F.lit(PARTS)))
-    sizes = vectors.groupBy("group", "pool").count()
-    of = sizes.select("group", F.when(F.col("count") < LEAST_DOCUMENTS, F.col("pool")).otherwise(F.col("group")).alias("member_of"))
-    vectors = vectors.join(_for_parts(of), ["group", "part"]).select(F.col("member_of").alias("group"), "part", "x")
-    start = vectors.groupBy("group").agg(
-        F.array(*[F.percentile_approx(F.col("x")[i], 0.5) for i in range(len(FLOORS))]).alias("centre"),
-        F.array(*map(F.lit, np.diag(FLOORS**-2.0).ravel().tolist())).alias("inverse"),
-    )
-    estimates = start
-    for _ in range(steps):
-        estimates = cut_lineage(_refine(vectors, estimates))
-    return of.join(estimates, of["member_of"] == estimates["group"]).select(of["group"], "centre", "inverse"), key
+    both = vectors.select(F.explode(F.array("group", "pool")).alias("group"), "x", F.pmod(F.hash("x"), F.lit(PARTS)).alias("part"))
+    estimates = cut_lineage(_estimates(both, steps))
+    own = estimates.join(vectors.select("group", "pool").distinct(), "group")
+    return _mixed(own, estimates), key
 
 
 def judge(docs: DataFrame) -> DataFrame:

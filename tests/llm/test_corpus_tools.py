@@ -173,6 +173,23 @@ def test_outliers_go_and_regular_documents_stay(spark):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_a_source_is_judged_by_its_own_documents(spark):
+    marked = lambda seed: " ".join(w + "$" for w in prose(seed, 120).split())
+    plain = [(i, prose(i, 120), "en", "web") for i in range(120)] + [(120, marked(120), "en", "web")]
+    # Every document of this small source has its words marked; null is a source like any other.
+    listed = [(200 + i, marked(200 + i), "en", None) for i in range(40)]
+    docs = spark.createDataFrame(plain + listed, "doc_id bigint, text string, lang string, source string")
+    assert {r["doc_id"] for r in docs.select("doc_id").subtract(quality_rules.keep_good(docs).select("doc_id")).collect()} == {120}
+
+
+def test_the_tightest_half_is_found_among_many_outliers(spark):
+    rng = np.random.default_rng(2)
+    regular, others = rng.normal([5, 1, 0, 2], 0.4, (60, 4)), rng.normal([9, 4, 3, 0], 0.9, (45, 4))
+    rows = [("g", x.tolist(), i % quality_rules.PARTS) for i, x in enumerate(np.concatenate([regular, others]))]
+    found = quality_rules._estimates(spark.createDataFrame(rows, "group string, x array<double>, part int"), steps=5).first()
+    assert found["n"] == 105 and np.abs(np.array(found["centre"]) - regular.mean(axis=0)).max() < 0.3
+
+
 def test_texts_survive_encoding(spark):
     docs = table(spark, list(enumerate([*ODD, "a  b ▁ c ", "▁"])))
     encoded = subwords.encode_texts(docs, tokenizer("piece_bpe_32k.model"))
@@ -181,6 +198,17 @@ def test_texts_survive_encoding(spark):
     assert {r["doc_id"]: r["text"] for r in decoded.collect()} == {r["doc_id"]: r["text"] for r in docs.collect()}
 
 
+def test_ids_are_those_of_the_models_own_encoder():
+    import sentencepiece
+
+    model = open(tokenizer("piece_bpe_32k.model"), "rb").read()
+    own, codec = sentencepiece.SentencePieceProcessor(model_proto=model), subwords.SubwordCodec.from_model(model)
+    rng = random.Random(3)
+    mixed = ["".join(rng.choices("aeinst  TH.\n10é漢", k=rng.randint(1, 60))) for _ in range(2000)]
+    for text in [t for t in ODD if t is not None] + [prose(1, 500), "to the internationalisation of Strings", "ab" * 3000, *mixed]:
+        assert codec.encode(text).tolist() == own.encode(text)
+
+
 def test_segmentation_has_the_highest_score():
     pieces = {"a": (0, -2.0), "b": (1, -2.0), "ab": (2, -3.0), "ba": (3, -1.5), "aba": (4, -4.5), "▁": (5, -0.5)}
     codec = subwords.SubwordCodec(pieces, list(range(10, 266)))
