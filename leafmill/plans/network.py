@@ -11,7 +11,7 @@ from leafmill.functions.header import (
     RELEASE_DATE_TEXT_SQL,
     strict_date_sql,
 )
-from leafmill.operators import graph, influence, network as nw, people
+from leafmill.operators import cores, graph, influence, network as nw, people
 from leafmill.plans._common import books, report
 from leafmill.session import cut_lineage, run_dir
 
@@ -113,6 +113,11 @@ def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.influence_rank(_author_years(spark, data_dir))
 
 
+def author_network_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly each author is tied into a group of authors who released books within five years."""
+    return cores.author_cores(_author_years(spark, data_dir))
+
+
 def resolve_authors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author name in the book headers, and the person it belongs to."""
     return people.resolve_authors(books(spark, data_dir))
