@@ -168,6 +168,21 @@ def _small_per_file(df: DataFrame, limit: int = BROADCAST_TERMS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def _with_whole_markers(lines: DataFrame, key: str) -> DataFrame:
+    """``key, offset, line``, with ``***`` put before ``START OF`` or ``END OF`` where it ends the line before.
+
+    Blank lines may stand in between. Only files that hold both parts have
+    their lines numbered, without the texts.
+    """
+    tail, head = F.col("line").rlike(r"(?U)\*\*\*\s*$"), F.col("line").rlike(r"(?iU)^\s*(?:START|END) OF")
+    parts = lines.where(F.col("line").rlike(r"(?U)\S")).select(key, "offset", tail.alias("tail"), head.alias("head"))
+    split = parts.groupBy(key).agg(F.bool_or("tail").alias("tail"), F.bool_or("head").alias("head")).where("tail AND head")
+    numbered = number_rows(parts.join(split, key, "left_semi"), ["offset"], group=[key])
+    before = numbered.where("tail").select(key, (F.col("position") + 1).alias("position"))
+    marked = numbered.where("head").join(before, [key, "position"], "left_semi").select(key, "offset", F.lit("***").alias("stars"))
+    return lines.join(marked, [key, "offset"], "left").select(key, "offset", F.concat(F.coalesce("stars", F.lit("")), "line").alias("line"))
+
+
 def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
     """``key, term, tf`` of documents given as lines, without assembling any document.
 
@@ -176,13 +191,12 @@ def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
     line holding a START marker and the first later line holding a START or
     END marker (two small per-file aggregates) bound the kept region, and
     each line keeps its own part of it. Lines are then cleaned and split on
-    their own, which gives the same terms as cleaning the joined text. A
-    marker whose ``***`` and ``START OF`` sit on different lines is not seen.
+    their own, which gives the same terms as cleaning the joined text.
     """
     any_marker = r"(?iU)\*\*\*\s*(?:START|END) OF"
-    # The distinct lines feed the two marker aggregates and the main pass,
-    # so they are computed once.
+    # The distinct lines feed the marker passes and the main pass, so they are computed once.
     d = lines.select(key, "offset", "line").dropDuplicates([key, "offset"]).persist()
+    d = _with_whole_markers(d, key)
     line = F.col("line")
     after_start = F.get(F.split(line, START_MARKER, 2), 1)
     first_start = (

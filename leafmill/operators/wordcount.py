@@ -123,19 +123,23 @@ def line_file_summary(lines: DataFrame) -> DataFrame:
 LINE_BREAK = r"\r\n|\r|\n"
 
 
-def split_lines(docs: DataFrame, text: str = "text", keep=("file_path",)) -> DataFrame:
-    """Whole documents to lines: ``keep..., line_no, line``.
+def line_list(text: Column | str) -> Column:
+    """The lines of a text in order.
 
     CRLF, LF and a lone CR end a line; a final break does not start an
-    empty line; empty text gives no rows; nothing else is changed.
+    empty line; a null or empty text has no lines.
     """
-    t = F.col(text)
+    t = F.col(text) if isinstance(text, str) else text
     parts = F.split(t, LINE_BREAK, -1)
-    lines = (
+    return (
         F.when(t.isNull() | (t == ""), F.array().cast("array<string>"))
         .when(t.rlike(r"[\r\n]$"), F.slice(parts, 1, F.size(parts) - 1))
         .otherwise(parts)
     )
-    return docs.select(*keep, F.posexplode(lines).alias("pos", "line")).select(
+
+
+def split_lines(docs: DataFrame, text: str = "text", keep=("file_path",)) -> DataFrame:
+    """Whole documents to lines: ``keep..., line_no, line``, as in :func:`line_list`."""
+    return docs.select(*keep, F.posexplode(line_list(text)).alias("pos", "line")).select(
         *keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

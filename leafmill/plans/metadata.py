@@ -13,7 +13,7 @@ from leafmill.functions.header import (
     TITLE_SQL,
     strict_date_sql,
 )
-from leafmill.operators import headers, metadata as md
+from leafmill.operators import editions, headers, metadata as md
 from leafmill.plans._common import BOOK_COLUMNS, books, report
 from leafmill.session import run_dir
 from leafmill.sources.files import read_documents
@@ -61,6 +61,11 @@ def book_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.book_header_fields(books(spark, data_dir))
 
 
+def edition_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages removed, inserted or moved between successive copies of the same book."""
+    return editions.edition_changes(books(spark, data_dir, ["file_path", "file_name", "modified_at", "text"]))
+
+
 def books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books per extracted release year, the missing year ('') included."""
     return md.books_per_year(_meta(spark, data_dir))

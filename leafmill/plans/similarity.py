@@ -11,6 +11,7 @@ from leafmill.functions.header import (
     AUTHOR_SQL,
     LANGUAGE_SQL,
     RELEASE_DATE_TEXT_SQL,
+    TITLE_SQL,
     UNICODE_SPACE_SQL,
     extract_author,
     extract_language,
@@ -19,7 +20,7 @@ from leafmill.functions.header import (
 )
 from leafmill.functions.stopwords import ENGLISH_STOP_WORDS
 from leafmill.functions.text import clean_text, split_clean_text
-from leafmill.operators import allpairs, attribution, lsh, similarity as sim, tfidf
+from leafmill.operators import allpairs, attribution, lsh, mentions, similarity as sim, tfidf
 from leafmill.operators.ranking import top_k_per_group
 from leafmill.operators.wordcount import adjacent_pairs, pair_lift
 from leafmill.plans._common import books, report, text_lines
@@ -197,6 +198,11 @@ def candidate_page(spark: SparkSession, data_dir: str, target: str = TARGET, sta
     return sim.candidate_page(sim.candidates_for(bk, target), start, end)
 
 
+def title_mentions_job(spark: SparkSession, data_dir: str, min_words: int = 3) -> DataFrame:
+    """Books that mention the titles of other books, as direct evidence of influence."""
+    return mentions.title_mentions(books(spark, data_dir, ["file_path", "file_name", "text"]), min_words)
+
+
 def similarity_requests_job(spark: SparkSession, data_dir: str, default_k: int = 5) -> DataFrame:
     """Answer every similarity request with the top-k books for its target.
 
@@ -343,6 +349,21 @@ SELECT first_word, second_word, count,
          / (CAST(sum(count) OVER (PARTITION BY first_word) AS DOUBLE) * sum(count) OVER (PARTITION BY second_word)) AS lift
 FROM c
 """
+TITLE_MENTIONS_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + rf""",
+own AS (
+  SELECT DISTINCT file_name, trim(regexp_replace(lower({TITLE_SQL}), '[^\p{{L}}\p{{N}}_]+', ' ', 'g'), ' ') AS title
+  FROM book_files),
+t AS (SELECT DISTINCT title, string_split(title, ' ') AS tw FROM own WHERE len(string_split(title, ' ')) >= 3),
+hits AS (
+  SELECT title, tw, file_path, string_split(clean_text, ' ') AS w
+  FROM t JOIN clean ON contains(' ' || clean_text || ' ', ' ' || title || ' ')),
+places AS (SELECT title, tw, file_path, w, unnest(generate_series(1, len(w) - len(tw) + 1)) AS i FROM hits)
+SELECT title, file_path, count(*) AS mentions
+FROM places JOIN book_files b USING (file_path)
+WHERE w[i] = tw[1] AND w[i:i + len(tw) - 1] = tw
+  AND NOT EXISTS (FROM own WHERE own.title = places.title AND own.file_name = b.file_name)
+GROUP BY title, file_path
+"""
 BOOK_TERMS_SQL = "WITH " + _clean_sql("book_files", "file_path", "text") + "SELECT * FROM terms"
 VOCABULARY_SQL = _MODEL_CTE + "SELECT * FROM vocab"
 INVERSE_DOCUMENT_FREQUENCY_SQL = _MODEL_CTE + "SELECT * FROM idf"

@@ -10,6 +10,8 @@ batch is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ RESULT_SCHEMA = (
 )
 
 
-def restartable_batches(spark: SparkSession, scores: DataFrame, candidates: DataFrame, state: str,
+def restartable_batches(spark: SparkSession, score: Callable[[], tuple[DataFrame, DataFrame]], state: str,
                         batch_size: int = 100, k: int = 5, batches_per_commit: int = 10,
                         stop_after: int | None = None) -> DataFrame:
-    """Per-batch top k of ``scores``, committed group by group under ``state``.
+    """Per-batch top k, committed group by group under ``state``.
+
+    ``score`` gives the scores and the candidates. It is called only if
+    ``state`` holds no scores yet, so a resumed run fits no model again.
 
     A commit holds ``batches_per_commit`` batches, whatever the corpus size,
     and records each of them by number.
@@ -34,6 +39,7 @@ def restartable_batches(spark: SparkSession, scores: DataFrame, candidates: Data
     """
     scored_path = f"{state}/scores"
     if read_table_or_none(spark, scored_path) is None:
+        scores, candidates = score()
         positions = sim.candidate_positions(candidates)
         batched = scores.join(
             positions.select(F.col("file_path").alias("other_path"),

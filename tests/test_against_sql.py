@@ -77,6 +77,7 @@ CASES = [
     (wordcount.count_changes_between_runs, wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL),
     (similarity.similar_authors, similarity.SIMILAR_AUTHORS_SQL),
     (similarity.adjacent_word_pairs, similarity.ADJACENT_WORD_PAIRS_SQL),
+    (similarity.title_mentions_job, similarity.TITLE_MENTIONS_SQL),
     (similarity.suggest_missing_authors, similarity.SUGGEST_MISSING_AUTHORS_SQL),
     (incremental.incremental_book_features, incremental.INCREMENTAL_BOOK_FEATURES_SQL),
     (network.author_network_by_decade, network.AUTHOR_NETWORK_BY_DECADE_SQL),
@@ -94,3 +95,13 @@ def test_run_changes_on_two_runs(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     assert_same_rows(wordcount.count_changes_between_runs(spark, data_dir), data_dir,
                      wordcount.COUNT_CHANGES_BETWEEN_RUNS_SQL)
+
+
+def test_late_pages_equal_early_ones(spark, data_root, monkeypatch):
+    from leafmill.operators import similarity as operators
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    early = [tuple(r) for r in similarity.candidate_page(spark, data_dir, start=50, end=70).collect()]
+    monkeypatch.setattr(operators, "FILL_TOP_K", 10)
+    late = [tuple(r) for r in similarity.candidate_page(spark, data_dir, start=50, end=70).collect()]
+    assert len(early) == 20 and sorted(late) == sorted(early)

@@ -148,6 +148,9 @@ def test_line_terms_equal_terms_of_joined_text(spark):
         "/l/two_starts": ["x *** start of a ***", "b c", "d *** START OF e", "f"],
         "/l/same_line": ["pre *** START OF mid *** END OF post", "after"],
         "/l/end_only": ["one two", "three *** END OF four", "five"],
+        "/l/split": ["junk", "*** ", "", "\u00a0Start of one", "two ***", "END OF three", "four"],
+        "/l/not_split": ["one ***", "two", "START OF three", "*", "** END OF four", "five *** ", "an END OF six"],
+        "/l/split_after_marker": ["a *** START OF b ****", "end of c", "d"],
         "/l/start_then_end_later": ["*** START OF", "alpha", "beta *** END OF gamma *** START OF delta"],
     }
     rows = [(f, i * 10, line) for f, ls in files.items() for i, line in enumerate(ls)]
