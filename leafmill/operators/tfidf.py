@@ -180,7 +180,7 @@ def _with_whole_markers(lines: DataFrame, key: str) -> DataFrame:
     numbered = number_rows(parts.join(split, key, "left_semi"), ["offset"], group=[key])
     before = numbered.where("tail").select(key, (F.col("position") + 1).alias("position"))
     marked = numbered.where("head").join(before, [key, "position"], "left_semi").select(key, "offset", F.lit("***").alias("stars"))
-    return lines.join(marked, [key, "offset"], "left").select(key, "offset", F.concat(F.coalesce("stars", F.lit("")), "line").alias("line"))
+    return lines.join(_small_per_file(marked), [key, "offset"], "left").select(key, "offset", F.concat(F.coalesce("stars", F.lit("")), "line").alias("line"))
 
 
 def line_term_counts(lines: DataFrame, key: str = "file_path") -> DataFrame:
