@@ -236,6 +236,16 @@ def test_nearest_vectors_match_brute_force(spark):
         assert list(zip((-mine["score"]).tolist(), mine["vec_id"].tolist())) == want
 
 
+def test_vectors_of_other_lengths_are_candidates_too(spark):
+    rows = [(0, [3, 1, 2]), (1, [9]), (2, [1, 1, 1, 50]), (3, []), (4, [-1, 0, 0]), (10, [5, 5])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    got = vector_search.nearest_vectors(frame, F.col("vec_id") % 10 == 0, k=4).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in got] == [
+        (0, 1, 27), (0, 10, 20), (0, 2, 6), (0, 3, 0),
+        (10, 1, 45), (10, 0, 20), (10, 2, 10), (10, 3, 0),
+    ]
+
+
 def test_secrets_are_told_from_other_codes_and_replaced(spark):
     # The codes below are made up for the test.
     rng = random.Random(1)
