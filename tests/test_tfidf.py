@@ -261,3 +261,9 @@ def test_scores_that_round_to_zero(spark):
     scored = sim.similarity_for_targets(weights, books, targets, targets.select("target_file", F.lit(1).alias("k")))
     first = sim.rank_requests(scored, spark.createDataFrame([(1, "one", 1)], "request_id long, target_file string, k int"), 1).first()
     assert first["other_path"] == "far" and first["cosine_sim"] == 0.0
+
+
+def test_blocks_stay_few_as_documents_grow(spark):
+    """Every block adds a copy of the documents to the shuffle."""
+    assert allpairs._n_blocks(spark.range(20_000_000), allpairs.BLOCK_ROWS, 8) <= 3
+    assert allpairs.packed(spark.createDataFrame([("a", t, 1.0) for t in "xyz"], "file_path string, term string, weight double")).count() == 1
