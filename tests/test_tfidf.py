@@ -267,3 +267,26 @@ def test_blocks_stay_few_as_documents_grow(spark):
     """Every block adds a copy of the documents to the shuffle."""
     assert allpairs._n_blocks(spark.range(20_000_000), allpairs.BLOCK_ROWS, 8) <= 3
     assert allpairs.packed(spark.createDataFrame([("a", t, 1.0) for t in "xyz"], "file_path string, term string, weight double")).count() == 1
+
+
+@pytest.mark.parametrize("block_rows", [25, 10_000])
+def test_only_the_best_candidates_leave_a_block(spark, block_rows):
+    docs = {f"d{i}": {f"t{j}": float(1 + i * j % 7) for j in range(i % 5, 12)} for i in range(12)}
+    rows = spark.createDataFrame([(d, t, w) for d, v in docs.items() for t, w in v.items()], "id string, term string, weight double")
+    names = rows.select("id", F.col("id").alias("name")).distinct()
+    asked = names.where("id < 'd3'").withColumn("k", F.lit(2))
+    found = allpairs.nearest(rows.where("id < 'd3'"), rows, asked, names, block_rows=block_rows).collect()
+    norm = lambda v: sum(w * w for w in v.values()) ** 0.5
+    score = lambda a, b: sum(w * docs[b].get(t, 0) for t, w in docs[a].items()) / norm(docs[a]) / norm(docs[b])
+    for a in (d for d in docs if d < "d3"):
+        mine = sorted((-round(r["cosine_sim"], 6), r["other_path"]) for r in found if r["source_path"] == a)
+        assert mine[:2] == sorted((-round(score(a, b), 6), b) for b in docs if b != a)[:2]
+        assert len(mine) == 2 or block_rows == 25
+
+
+def test_requests_score_no_more_than_they_ask_for(spark):
+    weights = spark.createDataFrame([(f"p{i}", "t", 1.0 + i) for i in range(9)], "file_path string, term string, weight double")
+    books = weights.select("file_path", F.col("file_path").alias("file_name"))
+    targets = spark.createDataFrame([("p0", "p0")], "target_file string, target_path string")
+    scored = sim.similarity_for_targets(weights, books, targets, targets.select("target_file", F.lit(3).alias("k")))
+    assert [r["other_path"] for r in scored.orderBy("other_path").collect()] == ["p1", "p2", "p3"]
