@@ -290,3 +290,19 @@ def test_requests_score_no_more_than_they_ask_for(spark):
     targets = spark.createDataFrame([("p0", "p0")], "target_file string, target_path string")
     scored = sim.similarity_for_targets(weights, books, targets, targets.select("target_file", F.lit(3).alias("k")))
     assert [r["other_path"] for r in scored.orderBy("other_path").collect()] == ["p1", "p2", "p3"]
+
+
+def test_sketches_tell_unrelated_books_from_similar_ones():
+    import numpy as np
+
+    from leafmill.operators import lsh
+
+    rnd = np.random.default_rng(4)
+    terms = rnd.integers(-2**62, 2**62, size=400, dtype=np.int64)
+    sketch = lambda v: lsh.signature_bits(terms, v, lsh.SKETCH_BITS)
+    most = lsh.most_differing_bits(0.7, lsh.SKETCH_BITS)
+    for _ in range(20):
+        a, b = (v / np.linalg.norm(v) for v in rnd.normal(size=(2, 400)))
+        b = b - (a @ b) * a
+        mix = lambda cosine: cosine * a + (1 - cosine**2) ** 0.5 * b / np.linalg.norm(b)
+        assert (sketch(a) != sketch(mix(0.7))).sum() <= most < (sketch(a) != sketch(mix(0.1))).sum()
