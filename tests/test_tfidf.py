@@ -248,6 +248,29 @@ def test_lsh_recall_holds_for_short_vectors():
     assert found >= 0.95 * total
 
 
+def test_long_texts_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("leafmill.sources.tables.PIECE_BYTES", 100)
+    docs = spark.createDataFrame([(f"/b/{i}", f"w{i} pear " * 20) for i in range(40)], "file_path string, text string")
+    counts = tfidf.term_counts(docs)
+    assert counts.rdd.getNumPartitions() >= 40
+    assert {tuple(r) for r in counts.collect()} == {(f"/b/{i}", t, 20) for i in range(40) for t in (f"w{i}", "pear")}
+
+
+def test_documents_are_packed_once_for_comparing(spark):
+    """Packing shuffles every weight, so counting the terms must not repeat it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        seen.add(1)
+        return row
+
+    rows = [(d, t, 1.0) for d in "abc" for t in "xyz"]
+    weights = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), "file_path string, term string, weight double")
+    books = spark.createDataFrame([(d, d) for d in "abc"], "file_path string, file_name string")
+    assert allpairs.all_pairs_top_k(weights, books, 1).count() == 3
+    assert seen.value == len(rows)
+
+
 def test_scores_that_round_to_zero(spark):
     # Invented weights: "far" is almost at a right angle to "one", "none" shares no term.
     vectors = {"one": {"a": 1.0, "b": 1e-8}, "far": {"b": 1.0}, "none": {"c": 1.0}}
