@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from leafmill.functions.text import letter_tokens, raw_tokens
 from leafmill.session import cut_lineage
+from leafmill.sources.tables import text_pieces
+
+# Lines that are counted together have the same row number but for so many bits.
+CHUNK_LINE_BITS = 10
 
 
 def tokens_of(text: Column, lowercase: bool = False, letters_only: bool = False) -> Column:
@@ -90,12 +94,17 @@ def pair_lift(pairs: DataFrame) -> DataFrame:
 
 
 def word_count_per_file(lines: DataFrame, text: str = "line", path: str = "file_path") -> DataFrame:
-    """``file_path, word, count``: raw token counts per input file."""
-    return (
-        explode_words(lines, text, (F.col(path).alias("file_path"),))
-        .groupBy("file_path", "word")
-        .agg(F.count("*").alias("count"))
-    )
+    """``file_path, word, count``: raw token counts per input file.
+
+    Almost every file has words of its own, so the counts grow with the text.
+    Chunks of neighbouring lines are counted first, then their counts are added
+    up by file and word, both in as many tasks as keep each one's counts small.
+    """
+    pieces = text_pieces(lines, text)
+    chunk = F.shiftright(F.monotonically_increasing_id(), CHUNK_LINE_BITS)
+    chunks = lines.select(F.col(path).alias("file_path"), text, chunk.alias("chunk")).repartition(pieces, "chunk")
+    counts = explode_words(chunks, text, ("chunk", "file_path")).groupBy("chunk", "file_path", "word").agg(F.count("*").alias("count"))
+    return counts.repartition(pieces, "file_path", "word").groupBy("file_path", "word").agg(F.sum("count").alias("count"))
 
 
 def word_tokens(lines: DataFrame, text: str = "line") -> DataFrame:

@@ -79,7 +79,7 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw token counts per line file."""
-    return wordcount.word_count_per_file(text_lines(spark, data_dir, ["file_path", "line"]))
+    return wordcount.word_count_per_file(text_lines(spark, data_dir, ["file_path", "line"], spread=False))
 
 
 def line_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

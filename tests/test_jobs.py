@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from leafmill.operators.similarity import TargetNotFound
+from leafmill.operators.wordcount import word_count_per_file
 from leafmill.plans import network, similarity, wordcount
 
 # Invented book files and lines; none of them is real text.
@@ -91,3 +92,13 @@ def test_tokens_rebuild_their_lines(spark, data_root):
     for r in lines.collect():
         want = re.sub(r"[ \t\n\r\f]+", " ", r.line).strip(" ")
         assert joined.get((r.file_path, r.offset), "") == want
+
+
+def test_counts_per_file_stay_small_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr("leafmill.sources.tables.PIECE_BYTES", 100)
+    # Made-up lines: each file has a word of its own, and one file has most lines.
+    rows = [(f"/f{i}", f"w{i} the the") for i in range(40)] + [("/f0", "the end")] * 3000 + [("/f1", None)]
+    counts = word_count_per_file(spark.createDataFrame(rows, "file_path string, line string"))
+    assert counts.rdd.getNumPartitions() >= 40
+    want = {(f"/f{i}", w, n) for i in range(40) for w, n in ((f"w{i}", 1), ("the", 2))} - {("/f0", "the", 2)}
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(want | {("/f0", "the", 3002), ("/f0", "end", 3000)})
