@@ -54,3 +54,11 @@ def test_most_changed_passages_are_found(spark):
 
 def test_no_documents_have_no_passages(spark):
     assert passages.repeated_passages(table(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_seeds_are_matched_without_joins(spark, capsys):
+    rng = random.Random(3)
+    shared = words(rng, 80)
+    passages._chains(table(spark, [shared + words(rng, 30), shared]).select("doc_id", "text")).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Join" not in plan
