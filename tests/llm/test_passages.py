@@ -1,6 +1,7 @@
 """Repeated passages among fragments and changes, against a comparison of all pairs; all texts are invented."""
 
 import random
+import zlib
 from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
@@ -62,3 +63,14 @@ def test_seeds_are_matched_without_joins(spark, capsys):
     passages._chains(table(spark, [shared + words(rng, 30), shared]).select("doc_id", "text")).explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "Join" not in plan
+
+
+def test_words_around_several_chains_are_packed_once():
+    text = [b"%d" % i for i in range(2000)]
+    chains = [[300, 340], [0, 60], [320, 330], [310], [1500, 1990]]
+    packed = passages.pack_excerpts(text, chains)
+    kept = zlib.decompress(packed).split()
+    assert len(kept) == len(set(kept)) == 165 + 245 + 600
+    for places, (start, around) in zip(chains, passages.unpack_excerpts(packed, chains), strict=True):
+        assert start == max(0, places[0] - passages.MARGIN)
+        assert around == text[start : places[-1] + passages.K + passages.MARGIN]
