@@ -65,6 +65,15 @@ def test_seeds_are_matched_without_joins(spark, capsys):
     assert "Window" in plan and "Join" not in plan
 
 
+def test_passages_are_cut_out_once(spark, capsys):
+    rng = random.Random(5)
+    shared = words(rng, 80)
+    left = passages.remove_repeats(table(spark, [shared, shared + ["end"], shared]))
+    left.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(r["text"].split() for r in left.collect()) == sorted([shared, ["end"]])
+
+
 def test_words_around_several_chains_are_packed_once():
     text = [b"%d" % i for i in range(2000)]
     chains = [[300, 340], [0, 60], [320, 330], [310], [1500, 1990]]
